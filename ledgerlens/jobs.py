@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import kpis
+from ledgerlens.plans import activity, anomalies, customers, fraud, kpis, loans, logins, network
 from ledgerlens.sources.bank import Bank
 
 
@@ -55,3 +55,284 @@ def customer_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return kpis.monthly_kpi_trend(b.raw("customers"), b.accounts, b.loans, b.txns, b.fx_daily)
+
+
+def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.customer_360(b.raw("customers"), b.accounts, _balances(b), b.loans, b.txns, b.raw("disputes"),
+                                 b.raw("logins"), anomalies.overdrawn_accounts(b.accounts))
+
+
+def fx_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.fx_exposure(b.accounts, b.loans)
+
+
+def branch_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.branch_cube(b.accounts, b.raw("branches"))
+
+
+def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.branch_performance(b.raw("branches"), b.raw("customers"), b.accounts, b.loans)
+
+
+def kyc_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.kyc_gaps(b.raw("customers"), b.accounts, b.txns)
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.dormant_accounts(b.accounts, b.txns)
+
+
+# ---------------------------------------------------------------- loan book
+
+def loan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_distribution(Bank(spark, data_dir).loans)
+
+
+def loan_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_size_distribution(Bank(spark, data_dir).loans)
+
+
+def loan_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.loan_rollup(b.loans, b.raw("branches"))
+
+
+def loan_originations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_originations(Bank(spark, data_dir).loans)
+
+
+def loan_delinquency_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.loan_delinquency_buckets(b.loans, b.payments)
+
+
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.portfolio_at_risk(b.loans, b.payments)
+
+
+def loan_vintage_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_vintage_defaults(Bank(spark, data_dir).loans)
+
+
+def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_amortization_schedule(Bank(spark, data_dir).loans)
+
+
+def payment_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.payment_punctuality(b.payments, b.loans)
+
+
+# ---------------------------------------------------------------- transactions
+
+def txns_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.txns_in_usd(b.txns, b.raw("fx_rates"))
+
+
+def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.account_monthly_statement(Bank(spark, data_dir).txns)
+
+
+def running_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.running_net_flow(Bank(spark, data_dir).txns)
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.rfm_segments(b.txns, b.raw("accounts"), b.fx_daily)
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.signup_cohort_activity(b.raw("customers"), b.txns, b.raw("accounts"))
+
+
+def merchant_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.merchant_category_spend(b.txns, b.raw("merchants"), b.fx_daily)
+
+
+def top_merchants_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.top_merchants_by_spend(b.txns, b.raw("merchants"), b.fx_daily)
+
+
+def dispute_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.dispute_rate_by_merchant(b.txns, b.raw("disputes"))
+
+
+def dispute_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.dispute_latency(b.raw("disputes"), b.txns)
+
+
+def fan_in_mules(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.fan_in_mules(b.txns, b.fx_daily)
+
+
+# ---------------------------------------------------------------- fraud patterns
+
+def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.high_value_transactions(Bank(spark, data_dir).txns)
+
+
+def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.velocity_bursts(Bank(spark, data_dir).txns)
+
+
+def repeat_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.repeat_payments(Bank(spark, data_dir).txns)
+
+
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.duplicate_charges(Bank(spark, data_dir).txns)
+
+
+def structured_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.structured_deposits(Bank(spark, data_dir).txns)
+
+
+def pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.pass_through(Bank(spark, data_dir).txns)
+
+
+def declines_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.declines_then_success(Bank(spark, data_dir).txns)
+
+
+def round_amount_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.round_amount_transfers(Bank(spark, data_dir).txns)
+
+
+def fraud_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return fraud.fraud_pattern_summary(b.txns, b.fx_daily)
+
+
+def large_cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return fraud.large_cash_reports(b.txns, b.raw("accounts"), b.fx_daily)
+
+
+# ---------------------------------------------------------------- anomalies and feed quality
+
+def amount_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.amount_zscore_outliers(Bank(spark, data_dir).txns)
+
+
+def amount_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.amount_iqr_outliers(Bank(spark, data_dir).txns)
+
+
+def daily_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return anomalies.daily_spend_spikes(b.txns, b.fx_daily)
+
+
+def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.dormant_reactivations(Bank(spark, data_dir).txns)
+
+
+def overdrawn_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.overdrawn_accounts(Bank(spark, data_dir).accounts)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.late_arrival_report(Bank(spark, data_dir).raw("txns"))
+
+
+def pending_to_posted_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.pending_to_posted_latency(Bank(spark, data_dir).raw("txns"))
+
+
+def reversal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return anomalies.reversal_rate(b.txns, b.raw("merchants"))
+
+
+def hourly_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return anomalies.hourly_activity_heatmap(b.txns, b.fx_daily)
+
+
+def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return anomalies.counterparty_concentration(b.txns, b.fx_daily)
+
+
+def benford_first_digit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.benford_first_digit(Bank(spark, data_dir).txns)
+
+
+# ---------------------------------------------------------------- sign-ins
+
+def login_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logins.login_sessions(Bank(spark, data_dir).raw("logins"))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logins.impossible_travel(Bank(spark, data_dir).raw("logins"))
+
+
+def new_device_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return logins.new_device_high_value(b.txns, b.raw("accounts"), b.raw("logins"))
+
+
+def failed_logins_then_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return logins.failed_logins_then_transfer(b.raw("logins"), b.txns, b.raw("accounts"))
+
+
+def credential_stuffing_ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logins.credential_stuffing_ips(Bank(spark, data_dir).raw("logins"))
+
+
+# ---------------------------------------------------------------- customer records
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.duplicate_customers(Bank(spark, data_dir).customers_loaded.clean)
+
+
+def fuzzy_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.fuzzy_duplicate_customers(Bank(spark, data_dir).customers_loaded.clean)
+
+
+def merchant_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.merchant_name_cleanup(Bank(spark, data_dir).raw("merchants"))
+
+
+def contact_change_then_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    versions = customers.scd2_versions(b.raw("customers"), b.raw("customer_updates"))
+    return customers.contact_change_then_spend(versions, b.txns, b.raw("accounts"))
+
+
+# ---------------------------------------------------------------- networks
+
+def shared_identifier_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return network.shared_identifier_rings(b.customers_loaded.clean, b.raw("logins"), b.txns, b.raw("accounts"))
+
+
+def transfer_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.transfer_graph_components(Bank(spark, data_dir).txns)
+
+
+def money_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return network.money_flow_rank(b.txns, b.fx_daily)
+
+
+def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.circular_transfers(Bank(spark, data_dir).txns)
