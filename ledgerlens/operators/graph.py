@@ -72,44 +72,48 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         "node", F.coalesce("component_id", "node").alias("component_id"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 5,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, cut_every: int = 10,
              max_iter: int = 2000) -> DataFrame:
     """Weighted PageRank ``node, rank`` over ``src, dst, weight`` (positive weights).
 
     rank(v) = (1 - d) / N + d * (sum_u rank(u) * w(u, v) / W(u) + D / N), D the
-    rank held by nodes without out-edges. Every iteration's ranks are
-    checkpointed, so each iteration's plan refers to stored ranks rather than
-    the whole history; iteration stops once the summed absolute change of an
-    iteration is below ``tol`` (measured every ``check_every`` iterations).
+    rank held by nodes without out-edges. One small aggregate per iteration
+    returns both D for the next iteration and the summed absolute change;
+    iteration stops once that change is below ``tol``. Ranks are kept in
+    executor memory between iterations and checkpointed every ``cut_every``
+    iterations so the lineage (and recovery after a lost executor) stays short.
     """
     spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
+    # Edges by source and nodes by id share one hash partitioning, so the
+    # per-iteration joins run without moving the graph; only the summed
+    # contributions are shuffled.
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("_p"))
-    norm = norm.persist(StorageLevel.MEMORY_AND_DISK)
+    norm = norm.repartition(parts, "src").checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
-    nodes = nodes.checkpoint()
+    nodes = nodes.repartition(parts, "node").checkpoint()
     n = nodes.count()
     if n == 0:
-        norm.unpersist()
         return spark.createDataFrame([], "node long, rank double")
     ranks = nodes.select("node", "_has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = ranks.agg(F.sum(F.when(~F.col("_has_out"), F.col("rank")))).first()[0] or 0.0
     for it in range(1, max_iter + 1):
-        dangling = one_row(ranks.agg(F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("_D")))
         contrib = ranks.join(norm, ranks["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in"))
-        nxt = nodes.join(contrib, "node", "left").join(dangling, how="inner").select(
+        nxt = nodes.join(contrib, "node", "left").select(
             "node", "_has_out",
             (F.lit((1.0 - damping) / n)
-             + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_D") / F.lit(float(n)))).alias("rank"))
-        nxt = nxt.checkpoint()
-        if it % check_every == 0:
-            delta = nxt.join(ranks.select("node", F.col("rank").alias("_old")), "node").agg(
-                F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            if delta is not None and delta < tol:
-                ranks = nxt
-                break
+             + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
+        nxt = nxt.checkpoint() if it % cut_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = nxt.join(ranks.select("node", F.col("rank").alias("_old")), "node").agg(
+            F.sum(F.when(~F.col("_has_out"), F.col("rank"))).alias("d"),
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).first()
+        ranks.unpersist()
         ranks = nxt
-    norm.unpersist()
+        dangling = stats["d"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
+            break
     return ranks.select("node", "rank")
