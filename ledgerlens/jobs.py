@@ -9,10 +9,18 @@ incremental merges, exports, models) write under the shared output folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import activity, anomalies, customers, fraud, kpis, loans, logins, network
+from ledgerlens.functions.time import utc_date
+from ledgerlens.plans import activity, anomalies, approx, customers, fraud, incremental, kpis, loans, logins, network
+from ledgerlens.plans.quality import integrity_report as integrity_checks
+from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
+from ledgerlens.sources.raw import read_raw
+from ledgerlens.sources.schemas import RAW_SCHEMAS
+from ledgerlens.sources.sinks import dataset_dir, latest_run, publish, read_published, write_table
 
 
 def _balances(b: Bank) -> DataFrame:
@@ -336,3 +344,137 @@ def money_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.circular_transfers(Bank(spark, data_dir).txns)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_counterparties(Bank(spark, data_dir).txns)
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_amount_quantiles(Bank(spark, data_dir).txns)
+
+
+def heavy_hitter_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_merchants(Bank(spark, data_dir).txns)
+
+
+def audit_sample(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    return approx.audit_sample(Bank(spark, data_dir).txns, seed=seed)
+
+
+# ---------------------------------------------------------------- canonical tables (written)
+
+def _publish_loaded(spark: SparkSession, data_dir: str, name: str, loaded: canonical.Loaded,
+                    clean_partition: tuple = (), extra: dict | None = None) -> DataFrame:
+    """Write a loader's clean table and quarantine as one committed run; return the clean table."""
+    table_dir = f"{dataset_dir(spark, data_dir)}/{name}"
+    clean = loaded.clean
+    for col_name, expr in (extra or {}).items():
+        clean = clean.withColumn(col_name, expr)
+    publish(spark, {"clean": (clean, clean_partition), "quarantine": (loaded.quarantine, ())}, table_dir)
+    return read_published(spark, table_dir, "clean").select(*loaded.clean.columns)
+
+
+def load_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the daily US-dollar rate table for the reporting year."""
+    b = Bank(spark, data_dir)
+    table_dir = f"{dataset_dir(spark, data_dir)}/fx_daily"
+    publish(spark, {"rates": (b.fx_daily, ())}, table_dir)
+    return read_published(spark, table_dir, "rates")
+
+
+def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_loaded(spark, data_dir, "customers", Bank(spark, data_dir).customers_loaded)
+
+
+def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_loaded(spark, data_dir, "accounts", Bank(spark, data_dir).accounts_loaded)
+
+
+def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_loaded(spark, data_dir, "loans", Bank(spark, data_dir).loans_loaded)
+
+
+def load_loan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_loaded(spark, data_dir, "loan_payments", Bank(spark, data_dir).payments_loaded)
+
+
+def load_txns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean transactions partitioned by UTC date of ts, and the quarantine.
+
+    The validated current versions are kept (memory, then disk) while both
+    tables are written, so the feed is read and deduplicated once.
+    """
+    b = Bank(spark, data_dir)
+    checked = canonical.validate_txns(canonical.current_versions(b.raw("txns")), b.raw("accounts"))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = canonical.Loaded(checked.filter(F.col("reason").isNull()).drop("reason"),
+                                  checked.filter(F.col("reason").isNotNull()))
+        return _publish_loaded(spark, data_dir, "txns", loaded, ("txn_date",), {"txn_date": utc_date("ts")})
+    finally:
+        checked.unpersist()
+
+
+def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count violations in the raw tables and write the report as a table."""
+    b = Bank(spark, data_dir)
+    names = ("customers", "accounts", "loans", "loan_payments", "txns", "disputes", "customer_updates", "logins",
+             "fx_rates")
+    report = integrity_checks({n: b.raw(n) for n in names})
+    table_dir = f"{dataset_dir(spark, data_dir)}/integrity_report"
+    publish(spark, {"report": (report, ())}, table_dir)
+    return read_published(spark, table_dir, "report")
+
+
+# ---------------------------------------------------------------- incremental tables
+
+def customer_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer change feed into the versioned customer dimension."""
+    b = Bank(spark, data_dir)
+    return customers.merge_customer_changes(spark, f"{dataset_dir(spark, data_dir)}/customer_dim",
+                                            b.raw("customers"), b.raw("customer_updates"))
+
+
+def txns_incremental_upsert(spark: SparkSession, data_dir: str, days_per_batch: int = 31) -> DataFrame:
+    """Merge the ledger feed into the current-state table, batch by ingestion days."""
+    b = Bank(spark, data_dir)
+    return incremental.upsert_txns(spark, f"{dataset_dir(spark, data_dir)}/txns_current_upsert",
+                                   b.raw("txns"), days_per_batch)
+
+
+def daily_kpi_incremental(spark: SparkSession, data_dir: str, days_per_batch: int = 31) -> DataFrame:
+    """Maintain the daily transaction KPI table, rewriting only touched dates per batch."""
+    b = Bank(spark, data_dir)
+    return incremental.daily_kpi_incremental(spark, f"{dataset_dir(spark, data_dir)}/daily_kpi_state",
+                                             b.raw("txns"), b.raw("accounts"), b.fx_daily, days_per_batch)
+
+
+# Reports exported for the presentation, in slide order.
+EXPORTED_REPORTS = ("top_customers_by_balance", "kpi_summary", "loan_distribution", "loan_originations",
+                    "fraud_pattern_summary", "monthly_kpi_trend")
+
+
+def presentation_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the headline reports as Parquet and CSV into one folder, replacing the last export.
+
+    The export is one committed run folder; readers take the newest committed
+    run, so the previous export is replaced as a whole, never partially.
+    """
+    from ledgerlens.sources.sinks import commit, new_run
+    jobs = {
+        "top_customers_by_balance": top_customers_by_balance, "kpi_summary": kpi_summary,
+        "loan_distribution": loan_distribution, "loan_originations": loan_originations,
+        "fraud_pattern_summary": fraud_pattern_summary, "monthly_kpi_trend": monthly_kpi_trend,
+    }
+    run = new_run(f"{dataset_dir(spark, data_dir)}/presentation")
+    rows = []
+    for name in EXPORTED_REPORTS:
+        write_table(jobs[name](spark, data_dir), f"{run}/parquet/{name}")
+        saved = spark.read.parquet(f"{run}/parquet/{name}")
+        write_table(saved.coalesce(1), f"{run}/csv/{name}", fmt="csv")
+        rows.append((name, saved.count(), len(saved.columns)))
+    commit(spark, run)
+    return spark.createDataFrame(rows, "report_name string, n_rows long, n_columns int")

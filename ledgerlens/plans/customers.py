@@ -135,3 +135,23 @@ def contact_change_then_spend(versions: DataFrame, txns: DataFrame, accounts: Da
     pairs = band_join(ch, pays, ["c_customer_id"], ["customer_id"], "c_us", "us", 0, window_us, lower_inclusive=False)
     return pairs.select("change_id", "customer_id", "txn_id", "account_id", "ts", "amount",
                         hours_between("ts", "valid_from").alias("hours_after"))
+
+
+def merge_customer_changes(spark, dim_dir: str, customers: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of the change feed into the versioned customer dimension.
+
+    The dimension's state is the set of accepted changes plus the versions
+    derived from it, written together as one committed run. A batch adds its
+    changes to the accepted set (a change counts once by ``change_id``) and
+    the versions are rebuilt from the set, so rerunning a batch leaves the
+    table unchanged and several batches give the same table as one.
+    """
+    from ledgerlens.sources.sinks import latest_run, publish, read_published
+    prior = latest_run(spark, dim_dir)
+    accepted = batch.distinct()
+    if prior is not None:
+        accepted = read_published(spark, dim_dir, "changes").unionByName(accepted).distinct()
+    accepted = accepted.dropDuplicates(["change_id"])
+    versions = scd2_versions(customers, accepted)
+    publish(spark, {"changes": (accepted, ()), "dimension": (versions, ())}, dim_dir)
+    return read_published(spark, dim_dir, "dimension").select(*SCD2_COLUMNS)
