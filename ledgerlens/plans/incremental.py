@@ -13,10 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import is_credit, is_debit, usd_exact
+from ledgerlens.functions.money import is_credit, is_debit, status_rank, usd_exact
 from ledgerlens.functions.time import utc_date
 from ledgerlens.operators.dedup import latest_per_key
-from ledgerlens.functions.money import status_rank
 from ledgerlens.operators.rates import with_daily_rate
 from ledgerlens.sources.canonical import TXN_COLUMNS, current_versions, validate_txns
 from ledgerlens.sources.tables import committed_batches, read_current, write_batch
@@ -45,30 +44,38 @@ def merge_versions(existing: DataFrame | None, batch_rows: DataFrame) -> DataFra
     return best.withColumn(DATE_COL, utc_date("ts"))
 
 
-def upsert_batch(spark: SparkSession, target_dir: str, raw_txns: DataFrame, lo: dt.date, hi: dt.date) -> list[str] | None:
-    """Merge the rows ingested on days ``[lo, hi]`` into the current-state table.
+def touched_dates(target: DataFrame | None, rows: DataFrame) -> set:
+    """Transaction dates a batch changes: its own rows' dates and the dates
+    where the target already holds one of its transactions."""
+    dates = {r[0] for r in rows.select(utc_date("ts")).distinct().collect()}
+    if target is not None:
+        hit = target.join(rows.select("txn_id").distinct(), "txn_id", "left_semi").select(DATE_COL).distinct()
+        dates |= {r[0] for r in hit.collect()}
+    return dates
+
 
-    Returns the transaction dates rewritten, or None when the batch was
-    already committed (a rerun changes nothing).
+def upsert_rows(spark: SparkSession, target_dir: str, batch: str, raw_rows: DataFrame) -> list[dt.date]:
+    """Merge raw feed rows into the current-state table as batch ``batch``.
+
+    Returns the transaction dates the batch changes. A batch that is already
+    committed is not written again; its dates are still returned so that
+    tables derived from the state can finish a batch that stopped midway.
     """
-    batch = _batch_id(lo, hi)
-    if batch in committed_batches(spark, target_dir):
-        return None
-    day = utc_date("ingested_at")
-    rows = current_versions(raw_txns.filter((day >= F.lit(lo)) & (day <= F.lit(hi))))
-    rows = rows.withColumn(DATE_COL, utc_date("ts"))
+    rows = current_versions(raw_rows)
     target = read_current(spark, target_dir, DATE_COL)
-    new_dates = {r[0] for r in rows.select(DATE_COL).distinct().collect()}
-    if target is not None:
-        # Dates already holding one of the batch's transactions are rewritten too.
-        hit = target.join(rows.select("txn_id").distinct(), "txn_id", "left_semi").select(DATE_COL).distinct()
-        new_dates |= {r[0] for r in hit.collect()}
-        existing = target.filter(F.col(DATE_COL).isin(sorted(new_dates)))
-    else:
-        existing = None
+    if batch in committed_batches(spark, target_dir):
+        return sorted(touched_dates(target, rows))
+    dates = touched_dates(target, rows)
+    existing = None if target is None else target.filter(F.col(DATE_COL).isin(sorted(dates)))
     merged = merge_versions(existing, rows)
-    write_batch(spark, target_dir, batch, merged, DATE_COL, [d.isoformat() for d in new_dates])
-    return sorted(d.isoformat() for d in new_dates)
+    write_batch(spark, target_dir, batch, merged, DATE_COL, [d.isoformat() for d in dates])
+    return sorted(dates)
+
+
+def upsert_batch(spark: SparkSession, target_dir: str, raw_txns: DataFrame, lo: dt.date, hi: dt.date) -> list[dt.date]:
+    """Merge the rows ingested on UTC days ``[lo, hi]`` into the current-state table."""
+    day = utc_date("ingested_at")
+    return upsert_rows(spark, target_dir, _batch_id(lo, hi), raw_txns.filter((day >= F.lit(lo)) & (day <= F.lit(hi))))
 
 
 def upsert_txns(spark: SparkSession, target_dir: str, raw_txns: DataFrame, days_per_batch: int = 1) -> DataFrame:
@@ -107,24 +114,13 @@ def daily_kpi_incremental(spark: SparkSession, state_dir: str, raw_txns: DataFra
         batch = _batch_id(lo, hi)
         if batch in done:
             continue
-        touched = upsert_batch(spark, txn_dir, raw_txns, lo, hi)
-        if touched is None:
-            # The merge committed before a stop; the KPI step did not. Redo the
-            # dates this batch's rows fall on.
-            day = utc_date("ingested_at")
-            rows = raw_txns.filter((day >= F.lit(lo)) & (day <= F.lit(hi)))
-            touched = sorted({r[0].isoformat() for r in rows.select(utc_date("ts")).distinct().collect()})
-            state = read_current(spark, txn_dir, DATE_COL)
-            hit = state.join(rows.select("txn_id").distinct(), "txn_id", "left_semi").select(DATE_COL).distinct()
-            touched = sorted(set(touched) | {r[0].isoformat() for r in hit.collect()})
+        dates = upsert_batch(spark, txn_dir, raw_txns, lo, hi)
         state = read_current(spark, txn_dir, DATE_COL)
-        dates = [dt.date.fromisoformat(d) for d in touched]
         current = state.filter(F.col(DATE_COL).isin(dates)).select(*TXN_COLUMNS)
         checked = validate_txns(current, accounts)
         clean = checked.filter(F.col("reason").isNull()).drop("reason")
         kpis = daily_kpis(clean, daily_rates)
-        # Dates whose transactions all became invalid keep a row of zeros out:
-        # only dates with at least one clean transaction are written.
-        write_batch(spark, kpi_dir, batch, kpis, DATE_COL, touched)
+        # A date left without clean transactions gets no row.
+        write_batch(spark, kpi_dir, batch, kpis, DATE_COL, [d.isoformat() for d in dates])
     out = read_current(spark, kpi_dir, DATE_COL)
     return out.select(DATE_COL, "n_posted", "posted_debit_usd", "posted_credit_usd", "n_declined", "n_active_accounts")
