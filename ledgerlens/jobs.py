@@ -478,3 +478,45 @@ def presentation_export(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((name, saved.count(), len(saved.columns)))
     commit(spark, run)
     return spark.createDataFrame(rows, "report_name string, n_rows long, n_columns int")
+
+
+# ---------------------------------------------------------------- models
+
+def _save_model(spark: SparkSession, data_dir: str, name: str, scored) -> None:
+    """Save a fitted pipeline and its holdout metrics in a new committed run folder."""
+    from ledgerlens.sources.sinks import commit, new_run
+    run = new_run(f"{dataset_dir(spark, data_dir)}/models/{name}")
+    scored.model.write().save(f"{run}/model")
+    metrics = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in scored.metrics.items()],
+                                    "metric string, value double")
+    write_table(metrics.coalesce(1), f"{run}/metrics", fmt="json")
+    commit(spark, run)
+
+
+def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the loan default model, save it with holdout AUC, return every loan's score."""
+    from ledgerlens.plans import models
+    b = Bank(spark, data_dir)
+    scored = models.loan_default_model(b.loans, b.raw("customers"))
+    _save_model(spark, data_dir, "loan_default", scored)
+    return scored.scores
+
+
+def fraud_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fraud model, save it with holdout AUC and average precision, return the scores."""
+    from ledgerlens.plans import models
+    b = Bank(spark, data_dir)
+    examples = models.fraud_examples(b.txns, b.raw("disputes"))
+    feats = models.fraud_features(examples, b.txns, b.raw("accounts"), b.raw("customers"), b.raw("logins"),
+                                  b.raw("merchants"), b.fx_daily)
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = models.fraud_model_scores(feats)
+    _save_model(spark, data_dir, "fraud", scored)
+    return scored.scores
+
+
+def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+    b = Bank(spark, data_dir)
+    return models.customer_kmeans_segments(_balances(b), b.txns, b.raw("accounts"), b.loans, b.raw("logins"),
+                                           b.fx_daily)

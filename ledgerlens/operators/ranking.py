@@ -32,3 +32,24 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str = "pos",
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_range", "_local", "_offset"))
+
+
+def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` over all rows up to this one under ``order``.
+
+    Same scheme as ``global_positions``: range partitions, running sums within
+    each, shifted by the totals of earlier partitions.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
+    upto = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.sum(value).over(upto))
+    sizes = ranged.groupBy("_range").agg(F.sum(value).alias("_size"))
+    # One row per range partition: the running total needs no partitioning.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_range")
+            .withColumn(out, F.col("_local") + F.col("_offset"))
+            .drop("_range", "_local", "_offset"))
