@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -16,13 +17,13 @@ def squeeze_spaces(c) -> Column:
     return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark has no built-in for it)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def casefold(s: pd.Series) -> pd.Series:
     """Full Unicode case folding, so that case never matters in a comparison."""
     return s.map(lambda v: v.casefold() if isinstance(v, str) else v)

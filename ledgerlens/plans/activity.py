@@ -15,8 +15,14 @@ from ledgerlens.operators.ranking import global_positions
 from ledgerlens.operators.rates import asof_rates, with_daily_rate
 from ledgerlens.operators.sequences import running_sum
 from ledgerlens.operators.sizing import broadcast_if_small, one_row
+from ledgerlens.sources.canonical import CREDIT_TYPES_SQL, DEBIT_TYPES_SQL, with_canonical
+
+
+
+def _posted():
+    return F.col("status") == "posted"
+
 
-POSTED = F.col("status") == "posted"
 # First day after the reporting year; recency and idleness are measured to it.
 NEXT_YEAR = dt.date(2025, 1, 1)
 
@@ -41,7 +47,7 @@ def txns_in_usd(txns: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def account_monthly_statement(txns: DataFrame) -> DataFrame:
     """Per account, currency and UTC month: posted count, credits, debits and net."""
-    posted = txns.filter(POSTED)
+    posted = txns.filter(_posted())
     g = posted.groupBy("account_id", "currency", utc_month_start("ts").alias("month_start")).agg(
         F.count(F.lit(1)).alias("n_txns"),
         F.sum(F.when(is_credit(), F.col("amount"))).alias("_c"),
@@ -60,7 +66,7 @@ def running_net_flow(txns: DataFrame) -> DataFrame:
     UTC day) and shifted by the totals of earlier days, so no task holds an
     account's whole history.
     """
-    posted = txns.filter(POSTED).select(
+    posted = txns.filter(_posted()).select(
         "txn_id", "account_id", "currency", "ts", signed_amount().alias("signed_amount"), epoch_us("ts").alias("us"))
     r = running_sum(posted, ["account_id", "currency"], "us", "txn_id", "signed_amount", "running_net")
     return r.select("txn_id", "account_id", "currency", "ts", "signed_amount",
@@ -70,7 +76,7 @@ def running_net_flow(txns: DataFrame) -> DataFrame:
 def rfm_segments(txns: DataFrame, accounts: DataFrame, daily_rates: DataFrame,
                  as_of: dt.date = NEXT_YEAR) -> DataFrame:
     """Recency, frequency and monetary scores (1-5 by position) and a simple segment."""
-    posted = txns.filter(POSTED).select("account_id", "ts", "amount", "currency", "txn_type")
+    posted = txns.filter(_posted()).select("account_id", "ts", "amount", "currency", "txn_type")
     priced = with_daily_rate(posted, daily_rates, "currency", utc_date("ts"), "_rate")
     per_acct = priced.groupBy("account_id").agg(
         F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_n"),
@@ -113,7 +119,7 @@ def signup_cohort_activity(customers: DataFrame, txns: DataFrame, accounts: Data
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("n_customers"))
     grid = sizes.select("cohort_month", "n_customers", F.explode(F.sequence(
         F.col("cohort_month"), F.lit(dt.date(year, 12, 1)), F.expr("INTERVAL 1 MONTH"))).alias("activity_month"))
-    posted = txns.filter(POSTED & (F.col("ts") >= instant(start.year, 1, 1)) & (F.col("ts") < instant(end.year, 1, 1)))
+    posted = txns.filter(_posted() & (F.col("ts") >= instant(start.year, 1, 1)) & (F.col("ts") < instant(end.year, 1, 1)))
     per_acct = posted.select("account_id", utc_month_start("ts").alias("activity_month")).distinct()
     active = _customer_txns(per_acct, accounts).select("customer_id", "activity_month").distinct()
     a = active.join(cohort, "customer_id", "inner").filter(F.col("activity_month") >= F.col("cohort_month"))
@@ -130,7 +136,7 @@ def _with_category(df: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def merchant_category_spend(txns: DataFrame, merchants: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Posted card spending per merchant category and UTC month in US dollars."""
-    cards = txns.filter(POSTED & (F.col("txn_type") == "card_purchase")).select(
+    cards = txns.filter(_posted() & (F.col("txn_type") == "card_purchase")).select(
         "account_id", "merchant_id", "amount", "currency", "ts")
     priced = with_daily_rate(_with_category(cards, merchants), daily_rates, "currency", utc_date("ts"), "_rate")
     return priced.groupBy("category", utc_month_start("ts").alias("month_start")).agg(
@@ -140,7 +146,7 @@ def merchant_category_spend(txns: DataFrame, merchants: DataFrame, daily_rates:
 
 def top_merchants_by_spend(txns: DataFrame, merchants: DataFrame, daily_rates: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` merchants taking the most card and bill payments in each UTC month."""
-    pays = txns.filter(POSTED & F.col("txn_type").isin("card_purchase", "bill_payment")
+    pays = txns.filter(_posted() & F.col("txn_type").isin("card_purchase", "bill_payment")
                        & F.col("merchant_id").isNotNull()).select("merchant_id", "amount", "currency", "ts")
     priced = with_daily_rate(pays, daily_rates, "currency", utc_date("ts"), "_rate")
     per = priced.groupBy(utc_month_start("ts").alias("month_start"), "merchant_id").agg(
@@ -210,7 +216,7 @@ def branch_performance(branches: DataFrame, customers: DataFrame, accounts: Data
 
 
 def _last_posted_per_account(txns: DataFrame) -> DataFrame:
-    return txns.filter(POSTED).groupBy("account_id").agg(F.max("ts").alias("last_posted_ts"))
+    return txns.filter(_posted()).groupBy("account_id").agg(F.max("ts").alias("last_posted_ts"))
 
 
 def kyc_gaps(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
@@ -244,7 +250,7 @@ def customer_360(customers: DataFrame, accounts: DataFrame, balances: DataFrame,
     owners = accounts.select("account_id", "customer_id")
     lo = loans.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_loans"), exact_sum("principal_usd").alias("principal_usd"))
-    t = txns.filter(POSTED).groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
+    t = txns.filter(_posted()).groupBy("account_id").agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last"))
     t = t.join(owners, "account_id", "inner").groupBy("customer_id").agg(
         F.sum("_n").alias("n_posted_txns"), F.max("_last").alias("last_txn_ts"))
     d = disputes.select("dispute_id", "account_id").join(owners, "account_id", "inner").groupBy("customer_id").agg(
@@ -298,7 +304,7 @@ def dispute_latency(disputes: DataFrame, txns: DataFrame) -> DataFrame:
 def fan_in_mules(txns: DataFrame, daily_rates: DataFrame, min_senders: int = 5,
                  min_credits: Decimal = Decimal("5000"), pass_on: Decimal = Decimal("0.8")) -> DataFrame:
     """Account-weeks collecting from many senders and passing most of it on."""
-    posted = txns.filter(POSTED).select(
+    posted = txns.filter(_posted()).select(
         "account_id", "txn_type", "amount", "currency", "counterparty_account_id", "counterparty_name",
         utc_date("ts").alias("_day"))
     priced = with_daily_rate(posted, daily_rates, "currency", "_day", "_rate")
@@ -316,3 +322,51 @@ def fan_in_mules(txns: DataFrame, daily_rates: DataFrame, min_senders: int = 5,
     db = F.coalesce(F.col("_db"), F.lit(Decimal("0")))
     return g.filter((F.col("n_senders") >= min_senders) & (cr >= F.lit(min_credits)) & (db >= F.lit(pass_on) * cr)).select(
         "account_id", "week_start", "n_senders", cr.cast("double").alias("credits_usd"), db.cast("double").alias("debits_usd"))
+
+
+# Reference SQL (DuckDB) stating what the reports return; see tests/.
+TXNS_IN_USD_SQL = with_canonical("""
+, k AS (SELECT DISTINCT currency, txn_day FROM clean_txns),
+r AS (SELECT k.currency, k.txn_day, f.rate_date, f.usd_per_unit FROM k
+      ASOF LEFT JOIN (SELECT * FROM fx_rates) f ON f.currency = k.currency AND k.txn_day >= f.rate_date)
+SELECT t.txn_id, t.account_id, t.ts, t.currency, t.amount,
+       CASE WHEN t.currency = 'USD' THEN t.txn_day ELSE r.rate_date END AS rate_date,
+       CASE WHEN t.currency = 'USD' THEN CAST(1 AS DECIMAL(18,8)) ELSE r.usd_per_unit END AS usd_per_unit,
+       CAST(t.amount * CASE WHEN t.currency = 'USD' THEN CAST(1 AS DECIMAL(18,8)) ELSE r.usd_per_unit END AS DOUBLE) AS amount_usd
+FROM clean_txns t LEFT JOIN r ON r.currency = t.currency AND r.txn_day = t.txn_day
+""")
+
+ACCOUNT_MONTHLY_STATEMENT_SQL = with_canonical(f"""
+, g AS (SELECT account_id, currency, CAST(date_trunc('month', txn_day) AS DATE) AS month_start, count(*) AS n_txns,
+               CAST(coalesce(sum(amount) FILTER (WHERE txn_type IN {CREDIT_TYPES_SQL}), 0) AS DECIMAL(28,2)) AS credits,
+               CAST(coalesce(sum(amount) FILTER (WHERE txn_type IN {DEBIT_TYPES_SQL}), 0) AS DECIMAL(28,2)) AS debits
+        FROM posted GROUP BY ALL)
+SELECT *, CAST(credits - debits AS DECIMAL(29,2)) AS net FROM g
+""")
+
+RUNNING_NET_FLOW_SQL = with_canonical(f"""
+, s AS (SELECT txn_id, account_id, currency, ts,
+               CASE WHEN txn_type IN {CREDIT_TYPES_SQL} THEN amount ELSE -amount END AS signed_amount FROM posted)
+SELECT *, CAST(sum(signed_amount) OVER (PARTITION BY account_id, currency ORDER BY ts, txn_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running_net
+FROM s
+""")
+
+BRANCH_CUBE_SQL = with_canonical("""
+, j AS (SELECT b.region, a.account_type, a.currency, a.balance_usd FROM accounts_loaded a LEFT JOIN branches b USING (branch_id))
+SELECT region, account_type, currency, CAST(grouping(region, account_type, currency) AS INTEGER) AS grouping_id,
+       count(*) AS n_accounts, sum(balance_usd) AS balance_usd
+FROM j GROUP BY CUBE (region, account_type, currency)
+""")
+
+DISPUTE_LATENCY_SQL = with_canonical("""
+, d AS (SELECT DISTINCT * FROM disputes),
+j AS (SELECT d.*, t.ts FROM d JOIN clean_txns t USING (txn_id))
+SELECT reason, count(*) AS n_disputes,
+       avg((epoch_us(opened_at) - epoch_us(ts)) / 86400000000.0) AS avg_days_to_open,
+       count(resolved_at) AS n_resolved,
+       avg((epoch_us(resolved_at) - epoch_us(opened_at)) / 86400000000.0) AS avg_days_to_resolve,
+       count(*) FILTER (WHERE outcome IS NULL) AS n_open,
+       CAST(count(*) FILTER (WHERE outcome = 'fraud_confirmed') AS DOUBLE) / nullif(count(resolved_at), 0) AS fraud_share
+FROM j GROUP BY reason
+""")

@@ -15,8 +15,12 @@ from ledgerlens.functions.time import (
 from ledgerlens.operators.rates import with_daily_rate
 from ledgerlens.operators.sequences import previous_row
 from ledgerlens.operators.sizing import broadcast_if_small
+from ledgerlens.sources.canonical import DEBIT_TYPES_SQL, with_canonical
 
-POSTED = F.col("status") == "posted"
+
+
+def _posted():
+    return F.col("status") == "posted"
 
 
 def amount_zscore_outliers(txns: DataFrame, z: float = 3.0) -> DataFrame:
@@ -25,7 +29,7 @@ def amount_zscore_outliers(txns: DataFrame, z: float = 3.0) -> DataFrame:
     Mean and deviation come from a grouped aggregate (combined map-side), then
     are joined back; no window holds a whole busy account in one task.
     """
-    posted = txns.filter(POSTED).select("txn_id", "account_id", "ts", "amount", "currency")
+    posted = txns.filter(_posted()).select("txn_id", "account_id", "ts", "amount", "currency")
     stats = posted.groupBy("account_id", "currency").agg(
         F.avg(F.col("amount").cast("double")).alias("_mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("_sd"),
@@ -46,7 +50,7 @@ def amount_iqr_outliers(txns: DataFrame, k: float = 1.5) -> DataFrame:
     ``percentile`` keeps one counter per distinct amount of a group and
     merges them map-side, so a huge group costs memory only per distinct cent.
     """
-    posted = txns.filter(POSTED).select("txn_id", "account_id", "ts", "txn_type", "amount", "currency")
+    posted = txns.filter(_posted()).select("txn_id", "account_id", "ts", "txn_type", "amount", "currency")
     cents = (F.col("amount") * 100).cast("long")
     q = posted.groupBy("txn_type", "currency").agg(
         (F.percentile(cents, 0.25) / 100.0).alias("_q1"), (F.percentile(cents, 0.75) / 100.0).alias("_q3"))
@@ -62,7 +66,7 @@ def amount_iqr_outliers(txns: DataFrame, k: float = 1.5) -> DataFrame:
 
 def daily_spend(txns: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Posted debit spend per account and UTC day, exact decimal US dollars."""
-    debits = txns.filter(POSTED & is_debit()).select("account_id", "amount", "currency", utc_date("ts").alias("day"))
+    debits = txns.filter(_posted() & is_debit()).select("account_id", "amount", "currency", utc_date("ts").alias("day"))
     priced = with_daily_rate(debits, daily_rates, "currency", "day", "_rate")
     return priced.groupBy("account_id", "day").agg(F.sum(usd_exact("amount", "_rate")).alias("spend"))
 
@@ -92,7 +96,7 @@ def daily_spend_spikes(txns: DataFrame, daily_rates: DataFrame, lookback_days: i
 def dormant_reactivations(txns: DataFrame, idle_us: int = 60 * US_PER_DAY,
                           min_amount: Decimal = Decimal("1000")) -> DataFrame:
     """Posted transactions of at least ``min_amount`` ending ``idle`` or more of silence."""
-    rows = txns.filter(POSTED).select("txn_id", "account_id", "ts", "txn_type", "amount", epoch_us("ts").alias("us"))
+    rows = txns.filter(_posted()).select("txn_id", "account_id", "ts", "txn_type", "amount", epoch_us("ts").alias("us"))
     prev = previous_row(rows, ["account_id"], "us", "txn_id", ["us"])
     gap = F.col("us") - F.col("prev_us")
     return prev.filter(F.col("prev_us").isNotNull() & (gap >= idle_us) & (F.col("amount") >= F.lit(min_amount))).select(
@@ -155,7 +159,7 @@ def reversal_rate(txns: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def hourly_activity_heatmap(txns: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Posted transactions and US-dollar value by ISO weekday and UTC hour."""
-    posted = txns.filter(POSTED).select("ts", "amount", "currency", utc_date("ts").alias("_day"))
+    posted = txns.filter(_posted()).select("ts", "amount", "currency", utc_date("ts").alias("_day"))
     priced = with_daily_rate(posted, daily_rates, "currency", "_day", "_rate")
     return priced.groupBy(iso_weekday("_day").alias("weekday"), utc_hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_txns"), F.sum(usd_exact("amount", "_rate")).cast("double").alias("total_usd"))
@@ -163,7 +167,7 @@ def hourly_activity_heatmap(txns: DataFrame, daily_rates: DataFrame) -> DataFram
 
 def counterparty_concentration(txns: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Per account: distinct payees, outgoing US dollars and the largest payee's share."""
-    debits = txns.filter(POSTED & is_debit()).select(
+    debits = txns.filter(_posted() & is_debit()).select(
         "account_id", "amount", "currency", "ts", counterparty_key().alias("key")).filter(F.col("key").isNotNull())
     priced = with_daily_rate(debits, daily_rates, "currency", utc_date("ts"), "_rate")
     per_key = priced.groupBy("account_id", "key").agg(F.sum(usd_exact("amount", "_rate")).alias("v"))
@@ -183,10 +187,77 @@ def counterparty_concentration(txns: DataFrame, daily_rates: DataFrame) -> DataF
 def benford_first_digit(txns: DataFrame) -> DataFrame:
     """First significant digits of posted amounts per type against Benford's law."""
     digit = F.regexp_extract(F.col("amount").cast("string"), "[1-9]", 0)
-    posted = txns.filter(POSTED).select("txn_type", digit.alias("_d")).filter(F.col("_d") != "")
+    posted = txns.filter(_posted()).select("txn_type", digit.alias("_d")).filter(F.col("_d") != "")
     g = posted.groupBy("txn_type", F.col("_d").cast("int").alias("digit")).agg(F.count(F.lit(1)).alias("n_txns"))
     per_type = Window.partitionBy("txn_type")
     share = F.col("n_txns") / F.sum("n_txns").over(per_type)
     expected = F.log10(F.lit(1.0) + F.lit(1.0) / F.col("digit"))
     return g.select("txn_type", "digit", "n_txns", share.alias("share"), expected.alias("expected"),
                     (share - expected).alias("deviation"))
+
+
+# Reference SQL (DuckDB) stating what the reports return; see tests/.
+AMOUNT_ZSCORE_OUTLIERS_SQL = with_canonical("""
+, s AS (SELECT txn_id, account_id, ts, amount, currency,
+               avg(CAST(amount AS DOUBLE)) OVER g AS m, stddev_samp(CAST(amount AS DOUBLE)) OVER g AS sd
+        FROM posted WINDOW g AS (PARTITION BY account_id, currency))
+SELECT txn_id, account_id, ts, amount, currency, (CAST(amount AS DOUBLE) - m) / sd AS zscore
+FROM s WHERE sd > 0 AND abs((CAST(amount AS DOUBLE) - m) / sd) > 3
+""")
+
+AMOUNT_IQR_OUTLIERS_SQL = with_canonical("""
+, q AS (SELECT txn_type, currency, quantile_cont(CAST(amount AS DOUBLE), 0.25) AS q1,
+               quantile_cont(CAST(amount AS DOUBLE), 0.75) AS q3 FROM posted GROUP BY ALL),
+f AS (SELECT txn_type, currency, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT p.txn_id, p.account_id, p.ts, p.txn_type, p.amount, p.currency, f.lower_fence, f.upper_fence
+FROM posted p JOIN f USING (txn_type, currency)
+WHERE CAST(p.amount AS DOUBLE) < f.lower_fence OR CAST(p.amount AS DOUBLE) > f.upper_fence
+""")
+
+DAILY_SPEND_SPIKES_SQL = with_canonical(f"""
+, d AS (SELECT account_id, txn_day AS day, sum(usd) AS spend FROM posted_usd
+        WHERE txn_type IN {DEBIT_TYPES_SQL} GROUP BY ALL),
+w AS (SELECT d.*, count(*) OVER r AS n_prior_days, avg(spend) OVER r AS baseline
+      FROM d WINDOW r AS (PARTITION BY account_id ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING
+                          AND INTERVAL 1 DAY PRECEDING))
+SELECT account_id, day, CAST(spend AS DOUBLE) AS spend_usd, CAST(baseline AS DOUBLE) AS baseline_usd, n_prior_days
+FROM w WHERE n_prior_days >= 3 AND spend > 3 * baseline
+""")
+
+DORMANT_REACTIVATIONS_SQL = with_canonical("""
+, s AS (SELECT txn_id, account_id, ts, txn_type, amount,
+               epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY account_id ORDER BY ts, txn_id) AS gap_us
+        FROM posted)
+SELECT * FROM s WHERE gap_us >= 60 * 86400000000 AND amount >= 1000
+""")
+
+OVERDRAWN_ACCOUNTS_SQL = with_canonical("""
+SELECT account_id, customer_id, account_type, status, currency, balance, overdraft_limit,
+       CAST(-coalesce(overdraft_limit, 0) - balance AS DECIMAL(19,2)) AS shortfall
+FROM accounts_loaded
+WHERE status <> 'closed' AND balance IS NOT NULL AND balance < -coalesce(overdraft_limit, 0)
+""")
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM txns)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS txn_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 86400000000) AS n_late,
+       count(*) FILTER (WHERE ingested_at < ts) AS n_early,
+       max(epoch_us(ingested_at) - epoch_us(ts)) AS max_lag_us,
+       CAST(count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) > 86400000000) AS DOUBLE) / count(*) AS late_share
+FROM t GROUP BY 1
+"""
+
+HOURLY_ACTIVITY_HEATMAP_SQL = with_canonical("""
+SELECT CAST(isodow(txn_day) AS INTEGER) AS weekday, CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS n_txns, CAST(sum(usd) AS DOUBLE) AS total_usd
+FROM posted_usd GROUP BY 1, 2
+""")
+
+BENFORD_FIRST_DIGIT_SQL = with_canonical("""
+, d AS (SELECT txn_type, CAST(regexp_extract(CAST(amount AS VARCHAR), '[1-9]') AS INTEGER) AS digit FROM posted),
+g AS (SELECT txn_type, digit, count(*) AS n_txns FROM d GROUP BY ALL)
+SELECT txn_type, digit, n_txns, n_txns / sum(n_txns) OVER (PARTITION BY txn_type) AS share,
+       log10(1 + 1 / digit) AS expected, n_txns / sum(n_txns) OVER (PARTITION BY txn_type) - log10(1 + 1 / digit) AS deviation
+FROM g
+""")

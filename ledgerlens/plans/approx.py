@@ -11,7 +11,10 @@ from ledgerlens.functions.money import is_debit
 from ledgerlens.functions.text import counterparty_key
 from ledgerlens.functions.time import utc_month_start
 
-POSTED = F.col("status") == "posted"
+
+
+def _posted():
+    return F.col("status") == "posted"
 
 
 def approx_distinct_counterparties(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -20,7 +23,7 @@ def approx_distinct_counterparties(txns: DataFrame, rsd: float = 0.01) -> DataFr
     Sketches are built map-side and merged, so the work per account is a
     fixed-size register array whatever the account's volume.
     """
-    keyed = txns.filter(POSTED & is_debit()).select("account_id", counterparty_key().alias("key")).filter(
+    keyed = txns.filter(_posted() & is_debit()).select("account_id", counterparty_key().alias("key")).filter(
         F.col("key").isNotNull())
     return keyed.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("exact_basis"), F.approx_count_distinct("key", rsd).alias("approx_counterparties"))
@@ -32,7 +35,7 @@ def approx_amount_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFram
     ``percentile_approx`` keeps a bounded quantile summary per group (rank
     error about 1 / ``accuracy``) and returns values that occur in the data.
     """
-    posted = txns.filter(POSTED)
+    posted = txns.filter(_posted())
     g = posted.groupBy("txn_type", "currency").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("_q"))
@@ -47,7 +50,7 @@ def heavy_hitter_merchants(txns: DataFrame, min_share: float = 0.01) -> DataFram
     per merchant), so the counts are exact and the share threshold is applied
     against the exact total.
     """
-    cards = txns.filter(POSTED & (F.col("txn_type") == "card_purchase") & F.col("merchant_id").isNotNull())
+    cards = txns.filter(_posted() & (F.col("txn_type") == "card_purchase") & F.col("merchant_id").isNotNull())
     per = cards.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_count"))
     total = cards.agg(F.count(F.lit(1)).alias("_n"))
     j = per.join(F.broadcast(total), how="inner")
@@ -63,7 +66,7 @@ def audit_sample(txns: DataFrame, seed: int = 7, rate: float = 0.01, always_at:
     1 / rate. The draw is a hash of (seed, txn_id), so it does not depend on
     partitioning or retries and the same seed gives the same sample.
     """
-    posted = txns.filter(POSTED)
+    posted = txns.filter(_posted())
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("txn_id")), F.lit(1 << 53)).cast("double") / float(1 << 53)
     big = F.col("amount") >= F.lit(always_at)
     kept = posted.filter(big | (u < rate))

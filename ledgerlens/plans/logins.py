@@ -87,3 +87,32 @@ def credential_stuffing_ips(logins: DataFrame, min_customers: int = 10) -> DataF
         F.count(F.lit(1)).alias("n_failed"), F.countDistinct("customer_id").alias("n_customers"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return g.filter(F.col("n_customers") >= min_customers)
+
+
+# Reference SQL (DuckDB) stating what the reports return; see tests/.
+LOGIN_SESSIONS_SQL = """
+WITH s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                          THEN 1 ELSE 0 END AS start
+           FROM logins WINDOW w AS (PARTITION BY customer_id ORDER BY ts, login_id)),
+n AS (SELECT *, sum(start) OVER (PARTITION BY customer_id ORDER BY ts, login_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM s)
+SELECT customer_id, CAST(session_no AS INTEGER) AS session_no, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS n_logins, count(*) FILTER (WHERE NOT success) AS n_failed,
+       count(DISTINCT device_id) AS n_devices, count(DISTINCT country_code) AS n_countries
+FROM n GROUP BY 1, 2
+"""
+
+IMPOSSIBLE_TRAVEL_SQL = """
+WITH s AS (SELECT login_id, customer_id, ts, country_code, lag(login_id) OVER w AS prev_login_id,
+                  lag(country_code) OVER w AS prev_country, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS gap
+           FROM logins WHERE success AND country_code IS NOT NULL
+           WINDOW w AS (PARTITION BY customer_id ORDER BY ts, login_id))
+SELECT login_id, customer_id, ts, country_code, prev_login_id, prev_country, gap / 60000000.0 AS gap_minutes
+FROM s WHERE prev_login_id IS NOT NULL AND prev_country <> country_code AND gap <= 7200000000
+"""
+
+CREDENTIAL_STUFFING_IPS_SQL = """
+SELECT ip_address, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_failed,
+       count(DISTINCT customer_id) AS n_customers, min(ts) AS first_ts, max(ts) AS last_ts
+FROM logins WHERE NOT success GROUP BY 1, 2 HAVING count(DISTINCT customer_id) >= 10
+"""

@@ -14,7 +14,10 @@ from ledgerlens.operators.intervals import band_join
 from ledgerlens.operators.ranking import global_positions
 from ledgerlens.operators.rates import with_daily_rate
 
-POSTED = F.col("status") == "posted"
+
+
+def _posted():
+    return F.col("status") == "posted"
 
 
 def _components_with_size(edges: DataFrame, node_name: str) -> DataFrame:
@@ -46,7 +49,7 @@ def shared_identifier_rings(customers: DataFrame, logins: DataFrame, txns: DataF
 
 def transfer_graph_components(txns: DataFrame) -> DataFrame:
     """Accounts connected by posted internal transfers, with group sizes."""
-    t = txns.filter(POSTED & F.col("txn_type").isin("transfer_out", "transfer_in")
+    t = txns.filter(_posted() & F.col("txn_type").isin("transfer_out", "transfer_in")
                     & F.col("counterparty_account_id").isNotNull())
     edges = t.select(F.col("account_id").alias("src"), F.col("counterparty_account_id").alias("dst")).distinct()
     nodes_only = edges.filter(F.col("src") == F.col("dst"))
@@ -59,7 +62,7 @@ def transfer_graph_components(txns: DataFrame) -> DataFrame:
 
 def money_flow_rank(txns: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Weighted PageRank of accounts over US-dollar transfer flows."""
-    t = txns.filter(POSTED & (F.col("txn_type") == "transfer_out") & F.col("counterparty_account_id").isNotNull()
+    t = txns.filter(_posted() & (F.col("txn_type") == "transfer_out") & F.col("counterparty_account_id").isNotNull()
                     & (F.col("account_id") != F.col("counterparty_account_id")))
     t = t.select(F.col("account_id").alias("src"), F.col("counterparty_account_id").alias("dst"), "amount", "currency",
                  utc_date("ts").alias("_day"))
@@ -79,7 +82,7 @@ def circular_transfers(txns: DataFrame, window_us: int = 72 * US_PER_HOUR,
     the receiving account within the time limit, with the amount check
     applied right after the join so partial chains stay small.
     """
-    t = txns.filter(POSTED & (F.col("txn_type") == "transfer_out") & F.col("counterparty_account_id").isNotNull()).select(
+    t = txns.filter(_posted() & (F.col("txn_type") == "transfer_out") & F.col("counterparty_account_id").isNotNull()).select(
         "txn_id", "account_id", "counterparty_account_id", "ts", "amount", epoch_us("ts").alias("us"))
 
     def hop(i):

@@ -209,3 +209,72 @@ __all__ = [
     "load_loan_payments", "load_loans", "load_txns", "normalise_customers",
     "normalise_txns", "validate_txns",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the canonical tables, used as the shared
+# prefix of each report's reference query. Views named after the raw tables
+# must exist; every canonical table is a common table expression.
+CANONICAL_SQL = """
+fx_raw AS (
+  SELECT DISTINCT currency, rate_date, usd_per_unit FROM fx_rates
+  WHERE currency <> 'USD' AND rate_date <= DATE '2024-12-31'),
+cal AS (
+  SELECT CAST(d AS DATE) AS rate_date
+  FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) t(d)),
+fx_grid AS (SELECT c.currency, cal.rate_date FROM (SELECT DISTINCT currency FROM fx_raw) c CROSS JOIN cal),
+fx_daily AS (
+  SELECT g.currency, g.rate_date, r.usd_per_unit, (e.currency IS NULL) AS is_carried
+  FROM fx_grid g
+  ASOF LEFT JOIN fx_raw r ON g.currency = r.currency AND g.rate_date >= r.rate_date
+  LEFT JOIN fx_raw e ON e.currency = g.currency AND e.rate_date = g.rate_date
+  UNION ALL SELECT 'USD', rate_date, CAST(1 AS DECIMAL(18,8)), false FROM cal),
+txn_norm AS (
+  SELECT txn_id, account_id, ts, ingested_at, lower(trim(txn_type)) AS txn_type, status, amount,
+         upper(trim(currency)) AS currency, channel, merchant_id, counterparty_account_id, counterparty_name,
+         description, device_id, ip_address, country_code, reference
+  FROM txns),
+txn_cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC,
+      CASE status WHEN 'pending' THEN 0 WHEN 'posted' THEN 1 WHEN 'declined' THEN 2 WHEN 'reversed' THEN 3 ELSE -1 END DESC,
+      amount DESC NULLS LAST) AS rn
+    FROM txn_norm) WHERE rn = 1),
+clean_txns AS (
+  SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS txn_day FROM txn_cur
+  WHERE amount IS NOT NULL AND amount > 0
+    AND txn_type IN ('card_purchase','withdrawal','deposit','transfer_out','transfer_in','bill_payment','fee','interest','refund')
+    AND account_id IN (SELECT account_id FROM accounts)),
+posted AS (SELECT * FROM clean_txns WHERE status = 'posted'),
+posted_usd AS (
+  SELECT p.*, p.amount * r.usd_per_unit AS usd
+  FROM posted p LEFT JOIN fx_daily r ON r.currency = p.currency AND r.rate_date = p.txn_day),
+customers_norm AS (
+  SELECT *, trim(regexp_replace(nfc_normalize(full_name), '\\s+', ' ', 'g')) AS full_name_clean FROM customers),
+accounts_loaded AS (
+  SELECT a.*, CAST(a.balance * r.usd_per_unit AS DOUBLE) AS balance_usd
+  FROM accounts a LEFT JOIN fx_daily r ON r.currency = a.currency AND r.rate_date = DATE '2024-12-31'
+  WHERE a.customer_id IN (SELECT customer_id FROM customers)),
+loans_loaded AS (
+  SELECT l.*, CAST(l.principal * r.usd_per_unit AS DOUBLE) AS principal_usd,
+         l.status IN ('default', 'written_off') AS is_defaulted
+  FROM loans l LEFT JOIN fx_daily r ON r.currency = l.currency AND r.rate_date = DATE '2024-12-31'
+  WHERE l.principal IS NOT NULL AND l.principal > 0 AND l.customer_id IN (SELECT customer_id FROM customers))
+"""
+
+DEBIT_TYPES_SQL = "('card_purchase','withdrawal','transfer_out','bill_payment','fee')"
+CREDIT_TYPES_SQL = "('deposit','transfer_in','interest','refund')"
+
+
+def with_canonical(body: str) -> str:
+    """A full reference query: the canonical CTEs followed by ``body``
+    (more CTEs starting with a comma, or the final SELECT)."""
+    return "WITH " + CANONICAL_SQL + body
+
+
+LOAD_FX_RATES_SQL = with_canonical("SELECT currency, rate_date, usd_per_unit, is_carried FROM fx_daily")
+
+LOAD_TXNS_SQL = with_canonical("SELECT * EXCLUDE (txn_day) FROM clean_txns")
+
+LOAD_ACCOUNTS_SQL = with_canonical("SELECT * FROM accounts_loaded")
+
+LOAD_LOANS_SQL = with_canonical("SELECT * FROM loans_loaded")
