@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.sizing import one_row
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -72,16 +71,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         "node", F.coalesce("component_id", "node").alias("component_id"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, cut_every: int = 10,
-             max_iter: int = 2000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 10,
+             max_iter: int = 5000) -> DataFrame:
     """Weighted PageRank ``node, rank`` over ``src, dst, weight`` (positive weights).
 
-    rank(v) = (1 - d) / N + d * (sum_u rank(u) * w(u, v) / W(u) + D / N), D the
-    rank held by nodes without out-edges. One small aggregate per iteration
-    returns both D for the next iteration and the summed absolute change;
-    iteration stops once that change is below ``tol``. Ranks are kept in
-    executor memory between iterations and checkpointed every ``cut_every``
-    iterations so the lineage (and recovery after a lost executor) stays short.
+    The fixed point of rank = ((1 - d) + d * D) / N + d * P^T rank, with D the
+    rank on nodes without out-edges, is rank = y / sum(y) where y solves
+    y = 1 + d * P^T y: the term shared by all nodes only scales the solution.
+    Iterating y needs no global total per step, so ``block`` iterations run
+    as one Spark job; after each block the normalised ranks of the last two
+    iterations are compared and iteration stops once their summed absolute
+    difference is below ``tol``. Each block's result is checkpointed, which
+    cuts the lineage and bounds recomputation after a lost executor.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -92,28 +93,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, cut_ev
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("_p"))
     norm = norm.repartition(parts, "src").checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
     nodes = nodes.repartition(parts, "node").checkpoint()
-    n = nodes.count()
-    if n == 0:
+    if nodes.limit(1).count() == 0:
         return spark.createDataFrame([], "node long, rank double")
-    ranks = nodes.select("node", "_has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.agg(F.sum(F.when(~F.col("_has_out"), F.col("rank")))).first()[0] or 0.0
-    for it in range(1, max_iter + 1):
-        contrib = ranks.join(norm, ranks["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("_p")).alias("_in"))
-        nxt = nodes.join(contrib, "node", "left").select(
-            "node", "_has_out",
-            (F.lit((1.0 - damping) / n)
-             + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
-        nxt = nxt.checkpoint() if it % cut_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = nxt.join(ranks.select("node", F.col("rank").alias("_old")), "node").agg(
-            F.sum(F.when(~F.col("_has_out"), F.col("rank"))).alias("d"),
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).first()
-        ranks.unpersist()
-        ranks = nxt
-        dangling = stats["d"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+
+    def step(y: DataFrame) -> DataFrame:
+        contrib = y.join(norm, y["node"] == norm["src"]).groupBy(F.col("dst").alias("node")).agg(
+            F.sum(F.col("y") * F.col("_p")).alias("_in"))
+        return nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("y"))
+
+    y = nodes.select("node", F.lit(1.0).alias("y")).checkpoint()
+    done = 0
+    while done < max_iter:
+        prev = y
+        for _ in range(block - 1):
+            prev = step(prev)
+        # The second-to-last iterate is kept so the checkpoint of the last
+        # and the convergence check both reuse it.
+        prev = prev.persist(StorageLevel.MEMORY_AND_DISK)
+        last = step(prev).checkpoint()
+        pair = last.join(prev.select("node", F.col("y").alias("_prev")), "node")
+        totals = pair.agg(F.sum("y").alias("t_last"), F.sum("_prev").alias("t_prev")).first()
+        delta = pair.agg(F.sum(F.abs(F.col("y") / F.lit(totals["t_last"])
+                                     - F.col("_prev") / F.lit(totals["t_prev"])))).first()[0]
+        prev.unpersist()
+        y = last
+        done += block
+        if delta is not None and delta < tol:
             break
-    return ranks.select("node", "rank")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
