@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.money import is_debit
 from ledgerlens.functions.text import counterparty_key
 from ledgerlens.functions.time import utc_month_start
+from ledgerlens.operators.sizing import one_row
 
 
 
@@ -53,7 +54,7 @@ def heavy_hitter_merchants(txns: DataFrame, min_share: float = 0.01) -> DataFram
     cards = txns.filter(_posted() & (F.col("txn_type") == "card_purchase") & F.col("merchant_id").isNotNull())
     per = cards.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_count"))
     total = cards.agg(F.count(F.lit(1)).alias("_n"))
-    j = per.join(F.broadcast(total), how="inner")
+    j = per.join(one_row(total), how="inner")
     return j.filter(F.col("est_count") >= F.lit(min_share) * F.col("_n")).select(
         "merchant_id", "est_count", (F.col("est_count") / F.col("_n")).alias("est_share"))
 
