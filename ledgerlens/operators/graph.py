@@ -10,10 +10,43 @@ executor costs at most the work since the last checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.sinks import remove_path, shared_dir
+
+
+
+class _BucketedScratch:
+    """Bucketed tables written for one computation under the shared folder.
+
+    A bucketed table's scan reports its hash partitioning every time it is
+    read, which checkpoint and cache reads do not keep once a plan uses them
+    more than once. The tables and their files are removed by ``drop``.
+    """
+
+    def __init__(self, spark, buckets: int):
+        self.spark = spark
+        self.buckets = buckets
+        self.root = f"{shared_dir(spark)}/scratch/{uuid.uuid4().hex}"
+        self.names: list[str] = []
+
+    def table(self, df: DataFrame, key: str, label: str) -> DataFrame:
+        name = f"ledgerlens_{label}_{uuid.uuid4().hex[:12]}"
+        # Repartitioning on the bucket key first leaves one file per bucket
+        # instead of one per bucket and writer task.
+        (df.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(key).format("parquet")
+         .option("path", f"{self.root}/{label}").saveAsTable(name))
+        self.names.append(name)
+        return self.spark.table(name)
+
+    def drop(self) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        remove_path(self.spark, self.root)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -87,14 +120,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
-    # Edges by source and nodes by id share one hash partitioning, so the
-    # per-iteration joins run without moving the graph; only the summed
-    # contributions are shuffled.
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("_p"))
-    norm = norm.repartition(parts, "src").checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.repartition(parts, "node").checkpoint()
+    # The edges (by source) and the nodes are written once as tables bucketed
+    # on the same key, so every step's joins read them co-partitioned and only
+    # the summed contributions are shuffled, never the edge table itself.
+    scratch = _BucketedScratch(spark, parts)
+    norm = scratch.table(norm, "src", "edges")
+    nodes = scratch.table(nodes, "node", "nodes")
     if nodes.limit(1).count() == 0:
+        scratch.drop()
         return spark.createDataFrame([], "node long, rank double")
 
     def step(y: DataFrame) -> DataFrame:
@@ -123,4 +158,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
         if delta is not None and delta < tol:
             break
     total = y.agg(F.sum("y")).first()[0]
+    # y is a checkpoint, so the result no longer reads the scratch tables.
+    scratch.drop()
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
