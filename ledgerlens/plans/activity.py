@@ -85,8 +85,10 @@ def rfm_segments(txns: DataFrame, accounts: DataFrame, daily_rates: DataFrame,
     c = j.groupBy("customer_id").agg(
         F.max("_last").alias("_last"), F.sum("_n").alias("frequency"),
         F.coalesce(F.sum("_m"), F.lit(0)).cast("double").alias("monetary_usd"))
+    # Three ranks each sample and shuffle their input; the customer-level
+    # table is written once so the ledger is aggregated once, not per rank.
     c = c.select("customer_id", F.datediff(F.lit(as_of), utc_date("_last")).cast("int").alias("recency_days"),
-                 "frequency", "monetary_usd")
+                 "frequency", "monetary_usd").checkpoint()
     n = one_row(c.agg(F.count(F.lit(1)).alias("_cnt")))
     cid = F.col("customer_id").asc()
     c = global_positions(c, [F.col("recency_days").desc(), cid], "_ir")
