@@ -204,3 +204,5 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[v] - r[ix[v]]) for v in nodes) < 1e-8
+    # The bucketed scratch tables of the computation are gone afterwards.
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("ledgerlens_")]
