@@ -4,6 +4,8 @@ Spark's ``row_number()`` over an unpartitioned window moves every row into
 one task. Here the rows are range-partitioned by the order instead, numbered
 within each range, and shifted by the sizes of the ranges before them; only
 one count per range (at most the number of partitions) is combined centrally.
+The ranged rows are checkpointed first: each evaluation of a range partitioning
+samples its own bounds, so numbers and offsets must come from the same one.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str = "pos",
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     # One row per range partition: the running total needs no partitioning.
@@ -43,7 +45,7 @@ def global_cumsum(df: DataFrame, order: Sequence[Column], value: str, out: str,
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     upto = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(upto))
     sizes = ranged.groupBy("_range").agg(F.sum(value).alias("_size"))
