@@ -80,8 +80,9 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, similarity: float = S
     Returns ``doc_id``, ``start`` and ``n_words`` (the passage, in words),
     ``other_id``, ``other_start``, ``other_words`` and ``similarity`` (Jaccard
     similarity of the passages' five-word shingles). A passage that many
-    documents hold is reported once for each of them, against the first, not
-    for each pair. Rows without an id or with fewer words have no passages;
+    documents hold is reported for each of them against the first document
+    with the same windows, not for each pair; where its surroundings change
+    the windows, a document may be reported against a second one as well. Rows without an id or with fewer words have no passages;
     rows that share an id are taken as one by their first text.
     """
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

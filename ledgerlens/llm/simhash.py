@@ -160,7 +160,8 @@ def _thresholds(bits: np.ndarray, groups: list[list[int]], near: np.ndarray, n:
 
 def _masks(width: int, distance: int) -> np.ndarray:
     """Every value of ``width`` bits with at most ``distance`` of them set."""
-    return np.array([sum(1 << b for b in c) for d in range(distance + 1) for c in combinations(range(width), d)], dtype=np.int64)
+    return np.array([sum(1 << b for b in c) for d in range(distance + 1) for c in combinations(range(width), d)],
+                    dtype=np.uint64).view(np.int64)
 
 
 def links(prints: DataFrame, distance: int, crowded: int = CROWDED) -> DataFrame:
@@ -210,7 +211,7 @@ def links(prints: DataFrame, distance: int, crowded: int = CROWDED) -> DataFrame
         crowds = index.groupBy("key").count().filter(F.col("count") > crowded).select("key").checkpoint()
         if not crowds.isEmpty():
             members = index.unionByName(probes).join(crowds, "key", "left_semi").select("f", "node").distinct()
-            around = F.array(*[F.lit(int(m)) for m in _masks(64, distance // 2).astype(np.int64)])
+            around = F.array(*[F.lit(int(m)) for m in _masks(64, distance // 2)])
             middle = members.select("node", F.explode(F.transform(around, lambda m: m.bitwiseXOR(F.col("f")))).alias("middle"))
             centre = middle.groupBy("middle").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n")).filter("n > 1")
             found.append(middle.join(centre, "middle").select(F.col("node").alias("src"), "dst").distinct())
