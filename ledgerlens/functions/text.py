@@ -14,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 def squeeze_spaces(c) -> Column:
     """Trim and replace every run of white space by one space."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(c, r"\s+", " "))
+    return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
 @pandas_udf(T.StringType())

@@ -157,6 +157,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
         done += block
         if delta is not None and delta < tol:
             break
+    else:
+        scratch.drop()
+        raise RuntimeError(f"PageRank did not converge within {max_iter} steps")
     total = y.agg(F.sum("y")).first()[0]
     # y is a checkpoint, so the result no longer reads the scratch tables.
     scratch.drop()

@@ -46,7 +46,7 @@ def with_rate_on(df: DataFrame, daily_rates: DataFrame, currency: str, on: dt.da
         ),
         RATE_TABLE_ROWS,
     )
-    return df.join(rates, df[currency] == rates["_fx_ccy"], "left").drop("_fx_ccy")
+    return df.join(rates, F.upper(F.trim(df[currency])) == rates["_fx_ccy"], "left").drop("_fx_ccy")
 
 
 def asof_rates(keys: DataFrame, fx_rates: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 The feed is taken in batches of ingestion days, oldest first. Each batch is
 merged into date-partitioned tables (``ledgerlens.sources.tables``) that
-rewrite only the dates the batch touches; committed batches are skipped on
-a rerun, so a stopped run resumes where it left off.
+rewrite only the dates the batch touches. A batch is named for its days and
+their content, so a rerun skips what it has merged and resumes where it left
+off, and days that have received more rows since are merged again.
 """
 
 from __future__ import annotations
@@ -18,22 +19,23 @@ from ledgerlens.functions.time import utc_date
 from ledgerlens.operators.dedup import latest_per_key
 from ledgerlens.operators.rates import with_daily_rate
 from ledgerlens.sources.canonical import TXN_COLUMNS, current_versions, validate_txns
-from ledgerlens.sources.tables import committed_batches, read_current, write_batch
+from ledgerlens.sources.tables import commit_log, committed_batches, read_current, write_batch
 
 DATE_COL = "txn_date"
 
 
-def ingestion_batches(raw_txns: DataFrame, days_per_batch: int = 1) -> list[tuple[dt.date, dt.date]]:
-    """Consecutive ranges of UTC ingestion days present in the feed, oldest first.
+def ingestion_batches(raw_txns: DataFrame, days_per_batch: int = 1) -> list[tuple[dt.date, dt.date, str]]:
+    """Consecutive ranges of UTC ingestion days present in the feed, oldest first, each with its batch id.
 
-    Only the distinct days reach the Spark driver (a few hundred per year).
+    The id holds the number of rows and the sum of their hashes. Only one row
+    for each day reaches the Spark driver (a few hundred per year).
     """
-    days = sorted(r[0] for r in raw_txns.select(utc_date("ingested_at").alias("d")).distinct().collect())
-    return [(days[i], days[min(i + days_per_batch, len(days)) - 1]) for i in range(0, len(days), days_per_batch)]
-
-
-def _batch_id(lo: dt.date, hi: dt.date) -> str:
-    return f"{lo.isoformat()}_{hi.isoformat()}"
+    content = F.sum(F.xxhash64(*raw_txns.columns).cast("decimal(38,0)"))
+    days = sorted(tuple(r) for r in raw_txns.filter("ingested_at is not null").groupBy(utc_date("ingested_at")).agg(
+        F.count(F.lit(1)), content).collect())
+    groups = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
+    return [(g[0][0], g[-1][0], f"{g[0][0]}_{g[-1][0]}_{sum(n for _, n, _ in g)}_{sum(int(h) for *_, h in g) % 2**64:016x}")
+            for g in groups]
 
 
 def merge_versions(existing: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
@@ -61,10 +63,11 @@ def upsert_rows(spark: SparkSession, target_dir: str, batch: str, raw_rows: Data
     committed is not written again; its dates are still returned so that
     tables derived from the state can finish a batch that stopped midway.
     """
+    for entry in commit_log(spark, target_dir):
+        if entry["batch"] == batch:
+            return sorted(dt.date.fromisoformat(d) for d in entry["partitions"])
     rows = current_versions(raw_rows)
     target = read_current(spark, target_dir, DATE_COL)
-    if batch in committed_batches(spark, target_dir):
-        return sorted(touched_dates(target, rows))
     dates = touched_dates(target, rows)
     existing = None if target is None else target.filter(F.col(DATE_COL).isin(sorted(dates)))
     merged = merge_versions(existing, rows)
@@ -72,16 +75,19 @@ def upsert_rows(spark: SparkSession, target_dir: str, batch: str, raw_rows: Data
     return sorted(dates)
 
 
-def upsert_batch(spark: SparkSession, target_dir: str, raw_txns: DataFrame, lo: dt.date, hi: dt.date) -> list[dt.date]:
+def upsert_batch(spark: SparkSession, target_dir: str, raw_txns: DataFrame, lo: dt.date, hi: dt.date,
+                 batch: str) -> list[dt.date]:
     """Merge the rows ingested on UTC days ``[lo, hi]`` into the current-state table."""
-    day = utc_date("ingested_at")
-    return upsert_rows(spark, target_dir, _batch_id(lo, hi), raw_txns.filter((day >= F.lit(lo)) & (day <= F.lit(hi))))
+    # Compared with instants, so that the filter reaches the Parquet scan.
+    start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (lo, hi + dt.timedelta(days=1)))
+    at = F.col("ingested_at")
+    return upsert_rows(spark, target_dir, batch, raw_txns.filter((at >= F.lit(start)) & (at < F.lit(end))))
 
 
 def upsert_txns(spark: SparkSession, target_dir: str, raw_txns: DataFrame, days_per_batch: int = 1) -> DataFrame:
     """Run every pending ingestion batch and return the current-state table."""
-    for lo, hi in ingestion_batches(raw_txns, days_per_batch):
-        upsert_batch(spark, target_dir, raw_txns, lo, hi)
+    for lo, hi, batch in ingestion_batches(raw_txns, days_per_batch):
+        upsert_batch(spark, target_dir, raw_txns, lo, hi, batch)
     return read_current(spark, target_dir, DATE_COL).select(*TXN_COLUMNS)
 
 
@@ -110,11 +116,10 @@ def daily_kpi_incremental(spark: SparkSession, state_dir: str, raw_txns: DataFra
     """
     txn_dir, kpi_dir = f"{state_dir}/txns_current", f"{state_dir}/daily_kpi"
     done = committed_batches(spark, kpi_dir)
-    for lo, hi in ingestion_batches(raw_txns, days_per_batch):
-        batch = _batch_id(lo, hi)
+    for lo, hi, batch in ingestion_batches(raw_txns, days_per_batch):
         if batch in done:
             continue
-        dates = upsert_batch(spark, txn_dir, raw_txns, lo, hi)
+        dates = upsert_batch(spark, txn_dir, raw_txns, lo, hi, batch)
         state = read_current(spark, txn_dir, DATE_COL)
         current = state.filter(F.col(DATE_COL).isin(dates)).select(*TXN_COLUMNS)
         checked = validate_txns(current, accounts)

@@ -43,9 +43,13 @@ def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int
 
 
 def txn_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """The ledger feed as a stream with exact repeats removed."""
-    s = read_stream(spark, folder, TXNS, files_per_trigger)
-    return s.withWatermark("ingested_at", LATENESS).dropDuplicatesWithinWatermark(["txn_id", "status"])
+    """The ledger feed as a stream.
+
+    Repeated deliveries stay in: merging into the current state keeps one
+    version of each transaction, while a watermark would lose old files that
+    are delivered late.
+    """
+    return read_stream(spark, folder, TXNS, files_per_trigger)
 
 
 def _epoch(epoch_id: int) -> str:
