@@ -133,6 +133,11 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_amortization_schedule(Bank(spark, data_dir).loans)
 
 
+def loan_payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.loan_payment_forecast(b.loans, b.fx_daily)
+
+
 def payment_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return loans.payment_punctuality(b.payments, b.loans)
@@ -178,6 +183,11 @@ def dispute_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dispute_rate_by_merchant(b.txns, b.raw("disputes"))
 
 
+def merchant_dispute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.merchant_dispute_trend(b.txns, b.raw("merchants"), b.raw("disputes"))
+
+
 def dispute_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return activity.dispute_latency(b.raw("disputes"), b.txns)

@@ -284,6 +284,29 @@ def dispute_rate_by_merchant(txns: DataFrame, disputes: DataFrame) -> DataFrame:
     return g.withColumn("dispute_rate", ratio("n_disputed", "n_txns"))
 
 
+def merchant_dispute_trend(txns: DataFrame, merchants: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Dispute rate of card purchases per merchant category and UTC month, and where it is heading.
+
+    ``rate_change`` compares with the calendar month before, and ``trend`` is
+    the slope of the least-squares line through the category's monthly rates.
+    """
+    cards = txns.filter((F.col("txn_type") == "card_purchase") & F.col("status").isin("posted", "reversed")).select(
+        "txn_id", "merchant_id", "ts")
+    disputed = disputes.select("txn_id").distinct().withColumn("_disputed", F.lit(True))
+    monthly = _with_category(cards.join(disputed, "txn_id", "left"), merchants).groupBy(
+        "category", utc_month_start("ts").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n_txns"), F.count("_disputed").alias("n_disputed"))
+    monthly = monthly.withColumn("dispute_rate", ratio("n_disputed", "n_txns")).withColumn(
+        "_month", F.year("month_start") * 12 + F.month("month_start"))
+    category = Window.partitionBy("category")
+    # Exactly one month back, so a missing month gives null.
+    month_before = category.orderBy("_month").rangeBetween(-1, -1)
+    return monthly.select(
+        "category", "month_start", "n_txns", "n_disputed", "dispute_rate",
+        (F.col("dispute_rate") - F.max("dispute_rate").over(month_before)).alias("rate_change"),
+        F.when(F.count(F.lit(1)).over(category) > 1, F.regr_slope("dispute_rate", "_month").over(category)).alias("trend"))
+
+
 def dispute_latency(disputes: DataFrame, txns: DataFrame) -> DataFrame:
     """Per dispute reason: how long until disputes open and until they are settled."""
     d = disputes.distinct()
@@ -372,3 +395,18 @@ SELECT reason, count(*) AS n_disputes,
        CAST(count(*) FILTER (WHERE outcome = 'fraud_confirmed') AS DOUBLE) / nullif(count(resolved_at), 0) AS fraud_share
 FROM j GROUP BY reason
 """)
+
+MERCHANT_DISPUTE_TREND_SQL = with_canonical("""
+, m AS (SELECT merchant_id, any_value(category) AS category FROM merchants GROUP BY merchant_id),
+g AS (SELECT m.category, CAST(date_trunc('month', make_timestamp(epoch_us(t.ts))) AS DATE) AS month_start, count(*) AS n_txns,
+             count(*) FILTER (WHERE t.txn_id IN (SELECT txn_id FROM disputes WHERE txn_id IS NOT NULL)) AS n_disputed
+      FROM clean_txns t LEFT JOIN m USING (merchant_id)
+      WHERE t.txn_type = 'card_purchase' AND t.status IN ('posted', 'reversed') GROUP BY 1, 2),
+r AS (SELECT *, n_disputed / n_txns AS rate, year(month_start) * 12 + month(month_start) AS x FROM g),
+s AS (SELECT category, CASE WHEN count(*) > 1 THEN (count(*) * sum(x * rate) - sum(x) * sum(rate))
+                                                   / (count(*) * sum(x * x) - sum(x) * sum(x)) END AS trend
+      FROM (SELECT category, rate, x - 24288 AS x FROM r) GROUP BY category)
+SELECT r.category, r.month_start, r.n_txns, r.n_disputed, r.rate AS dispute_rate, r.rate - b.rate AS rate_change, s.trend
+FROM r JOIN s ON s.category IS NOT DISTINCT FROM r.category
+LEFT JOIN r b ON b.category IS NOT DISTINCT FROM r.category AND b.x = r.x - 1
+""")

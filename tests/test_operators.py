@@ -53,7 +53,7 @@ def test_trailing_aggregate_matches_brute_force(spark):
         got = trailing_aggregate(
             _frame(spark, rows), ["k"], "us", window,
             {"n": ("count", None), "s": ("sum", F.col("v")), "m": ("max", F.col("v"))},
-            include_current_instant=inclusive, bucket_us=US_PER_DAY).collect()
+            include_current_instant=inclusive).collect()
         got = {r.id: (r.n, r.s, r.m) for r in got}
         assert len(got) == len(rows)
         for k, us, rid, _ in rows:
