@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
-from ledgerlens.plans import activity, anomalies, approx, customers, fraud, incremental, kpis, loans, logins, network
+from ledgerlens.plans import activity, anomalies, approx, balances, customers, fraud, incremental, kpis, loans, logins, network
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
@@ -96,6 +96,16 @@ def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.dormant_accounts(b.accounts, b.txns)
 
 
+def account_balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return balances.account_balance_reconciliation(b.raw("accounts"), b.raw("opening_balances"), b.txns, b.fx_daily)
+
+
+def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return balances.average_daily_balances(b.raw("accounts"), b.raw("opening_balances"), b.txns, b.fx_daily)
+
+
 # ---------------------------------------------------------------- loan book
 
 def loan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +143,16 @@ def loan_amortization_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_amortization_schedule(Bank(spark, data_dir).loans)
 
 
+def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.loan_roll_rates(b.loans, b.payments)
+
+
+def loan_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return loans.loan_default_curves(b.loans, b.raw("loan_status_changes"))
+
+
 def loan_payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return loans.loan_payment_forecast(b.loans, b.fx_daily)
@@ -234,7 +254,12 @@ def round_amount_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
-    return fraud.fraud_pattern_summary(b.txns, b.fx_daily)
+    return fraud.fraud_pattern_summary(b.stored_txns(*fraud.RULE_COLUMNS), b.fx_daily)
+
+
+def fraud_rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return fraud.fraud_rule_effectiveness(b.stored_txns(*fraud.RULE_COLUMNS), b.raw("disputes"))
 
 
 def large_cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources import canonical as c
 from ledgerlens.sources.raw import read_raw
+from ledgerlens.sources.sinks import dataset_dir, new_run, write_table
 
 
 class Bank:
@@ -76,6 +77,12 @@ class Bank:
         """Clean transactions: one valid current version per txn_id."""
         return self.txns_loaded.clean
 
+    def stored_txns(self, *columns: str) -> DataFrame:
+        """Clean transactions written once to shared storage, for reports that read them many times."""
+        run = new_run(f"{dataset_dir(self.spark, self.data_dir)}/clean_txns")
+        write_table(self.txns.select(*columns), run)
+        return self.spark.read.parquet(run)
+
     @property
     def posted(self) -> DataFrame:
         from pyspark.sql import functions as F

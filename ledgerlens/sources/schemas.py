@@ -116,6 +116,22 @@ LOAN_PAYMENTS = _schema(
     ("method", T.StringType()),
 )
 
+OPENING_BALANCES = _schema(
+    ("opening_id", T.LongType()),
+    ("account_id", T.LongType()),
+    ("booked_on", T.DateType()),
+    ("amount", MONEY),
+    ("ledger", T.StringType()),
+)
+
+LOAN_STATUS_CHANGES = _schema(
+    ("status_change_id", T.LongType()),
+    ("loan_id", T.LongType()),
+    ("changed_on", T.DateType()),
+    ("old_status", T.StringType()),
+    ("new_status", T.StringType()),
+)
+
 TXNS = _schema(
     ("txn_id", T.LongType()),
     ("account_id", T.LongType()),
@@ -170,6 +186,8 @@ RAW_SCHEMAS = {
     "accounts": ACCOUNTS,
     "loans": LOANS,
     "loan_payments": LOAN_PAYMENTS,
+    "opening_balances": OPENING_BALANCES,
+    "loan_status_changes": LOAN_STATUS_CHANGES,
     "txns": TXNS,
     "disputes": DISPUTES,
     "logins": LOGINS,

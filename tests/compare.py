@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("branches", "merchants", "fx_rates", "customers", "customer_updates", "accounts", "loans",
-          "loan_payments", "txns", "disputes", "logins")
+          "loan_payments", "txns", "disputes", "logins", "opening_balances", "loan_status_changes")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
