@@ -28,6 +28,7 @@ from ledgerlens.llm.shared import stored
 ENOUGH = 2
 WORDS = 50
 SIMILARITY = 0.8
+GAP = 32
 _FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)]
 
 
@@ -44,32 +45,58 @@ def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, i
     return found
 
 
+def _run_ends(a: np.ndarray, b: np.ndarray, cost: float) -> np.ndarray:
+    """``end in a, end in b, score`` of each run of equal shingles in turn, both texts read from a common start.
+
+    Each run begins at the nearest equal shingles after the one before it.
+    The score counts equal shingles, less ``cost`` for each other one in either text.
+    """
+    p = q = 0
+    score = best = 0.0
+    ends = []
+    while True:
+        n = min(len(a) - p, len(b) - q)
+        differ = a[p:p + n] != b[q:q + n]
+        run = int(differ.argmax()) if differ.any() else n
+        p, q, score = p + run, q + run, score + run
+        best = max(best, score)
+        ends.append((p, q, score))
+        i, j = np.nonzero(a[p:p + GAP, None] == b[q:q + GAP])
+        if not len(i):
+            break
+        k = int((i + j).argmin())
+        p, q, score = p + int(i[k]), q + int(j[k]), score - cost * int(i[k] + j[k])
+        if score < best - 2 * GAP * cost:
+            break
+    return np.array(ends)
+
+
 def similar_spans(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], words: int = WORDS,
                   similarity: float = SIMILARITY) -> list[tuple[int, int, int, int, float]]:
     """Spans of shingles ``start, length`` in ``a`` and in ``b`` with their Jaccard similarity.
 
-    ``hits`` pairs the places of equal shingles. From each, the span grows to
-    where shared shingles outweigh others four to one.
+    ``hits`` pairs the places of equal shingles. Around each, the texts are
+    read side by side in both directions, over gaps of fewer than ``GAP``
+    shingles, and the longest span that is similar enough is kept. Passages
+    further apart in either text, or in another order, are spans of their own.
     """
-    shared = np.isin(a, b)
+    cost = similarity / max(1 - similarity, 1e-9)
     found: list[tuple[int, int, int, int, float]] = []
     for p, q in sorted(hits):
         if any(s <= p < s + n and t <= q < t + m for s, n, t, m, _ in found):
             continue
-        gain = np.where(shared, 1, -4)
-        end = p + int(np.cumsum(gain[p:]).argmax())
-        start = p - int(np.cumsum(gain[p::-1]).argmax())
-        first, last = np.flatnonzero(b == a[start]), np.flatnonzero(b == a[end])
-        if not len(first) or not len(last):
-            continue
-        from_b = int(first[np.abs(first - (q - p + start)).argmin()])
-        to_b = int(last[np.abs(last - (q - p + end)).argmin()])
-        if min(end - start, to_b - from_b) + SHINGLE < words:
-            continue
-        x, y = np.unique(a[start:end + 1]), np.unique(b[from_b:to_b + 1])
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        if (jaccard := both / (len(x) + len(y) - both)) >= similarity:
-            found.append((start, end - start + 1, from_b, to_b - from_b + 1, jaccard))
+        after, before = _run_ends(a[p:], b[q:], cost), _run_ends(a[p::-1], b[q::-1], cost)
+        # The hit itself is counted in both directions.
+        shortest = np.minimum(before[:, None, 0] + after[:, 0], before[:, None, 1] + after[:, 1]) - 1
+        similar = (before[:, None, 2] + after[:, 2] - 1 >= 0) & (shortest + SHINGLE - 1 >= words)
+        left, right = np.nonzero(similar)
+        for k in np.argsort(-shortest[left, right], kind="stable"):
+            (i, j, _), (m, n, _) = before[left[k]].astype(int), after[right[k]].astype(int)
+            x, y = np.unique(a[p - i + 1:p + m]), np.unique(b[q - j + 1:q + n])
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            if (jaccard := both / (len(x) + len(y) - both)) >= similarity:
+                found.append((int(p - i + 1), int(i + m - 1), int(q - j + 1), int(j + n - 1), jaccard))
+                break
     return found
 
 

@@ -257,3 +257,21 @@ def test_repeated_passages_are_found(spark, empty):
     assert all((d, 0) in {(r.doc_id, r.other_id) for r in found} for d in (1, 2, 3)) and all(r.other_id < r.doc_id for r in found)
     assert all(r.similarity >= 0.8 and abs(r.start - 200) <= 5 and 60 <= r.n_words <= 80 for r in found)
     assert passages.repeated_passages(empty).count() == 0
+
+
+def test_each_shared_passage_is_a_span_of_its_own():
+    p, q = prose(200, 100), prose(201, 100)
+    later = fingerprints.shingle_hashes(" ".join([p, prose(202, 10), q]))
+    hits = lambda other: [(i, int(np.flatnonzero(other == later[i])[0])) for i in (20, 70, 130, 180)]
+    for other, at in ((" ".join([p, prose(203, 500), q]), (0, 600)), (" ".join([q, prose(204, 30), p]), (130, 0))):
+        other = fingerprints.shingle_hashes(other)
+        assert passages.similar_spans(later, other, hits(other)) == [(0, 96, at[0], 96, 1.0), (110, 96, at[1], 96, 1.0)]
+
+
+def test_a_passage_with_a_changed_or_added_word_is_one_span():
+    words = prose(205, 56).split()
+    a = fingerprints.shingle_hashes(" ".join(words))
+    for middle in (["changed"], ["added", words[28]]):
+        b = fingerprints.shingle_hashes(" ".join([*words[:28], *middle, *words[29:]]))
+        for hit in ((3, 3), (50, 49 + len(middle))):
+            assert [x[:2] for x in passages.similar_spans(a, b, [hit])] == [(0, 52)]
