@@ -30,10 +30,12 @@ _B = _random.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64)
 
 def shingle_hashes(text: str) -> np.ndarray:
     """A hash of each run of five words in lower case; of all words if there are fewer, of none if there are none."""
+    from xxhash import xxh3_64_intdigest
+
     words = text.lower().split()
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    one = np.fromiter(map(hash_word, words), dtype=np.uint64, count=len(words))
+    one = np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     n = max(1, len(words) - SHINGLE + 1)
     out = np.zeros(n, dtype=np.uint64)
     for k in range(min(SHINGLE, len(words))):

@@ -9,39 +9,46 @@ windows with room for t shingles, though it has n^2 subsequences (after Peng
 et al., "Near-Duplicate Sequence Search at Scale", 2023).
 
 Windows with the same smallest shingle are joined with the first of them.
-Where windows of enough hash functions meet at the same alignment, the two
-passages are compared shingle by shingle.
+Where windows of two hash functions meet, the documents are compared shingle by
+shingle. What the first document
+does not explain is compared with the others that have the same shingle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.fingerprints import SHINGLE, shingle_hashes
 from ledgerlens.llm.shared import stored
 
-ENOUGH = 2
 WORDS = 50
 SIMILARITY = 0.8
 GAP = 32
-_FACTORS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)]
+# Two of three functions must agree.
+FUNCTIONS = 3
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# How many times more documents each further comparison takes in.
+GROWTH = 8
 
 
 def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """``left, smallest, right`` of every window with room for ``shortest`` values; the first of equal values is smallest."""
-    found, todo = [], [(0, len(values) - 1)]
+    found, todo = [], [(0, len(values) - 1)] if len(values) >= shortest else []
     while todo:
         left, right = todo.pop()
-        if right - left + 1 < shortest:
-            continue
         at = left + int(values[left:right + 1].argmin())
         found.append((left, at, right))
-        todo += [(left, at - 1), (at + 1, right)]
+        if at - left >= shortest:
+            todo.append((left, at - 1))
+        if right - at >= shortest:
+            todo.append((at + 1, right))
     return found
 
 
@@ -82,10 +89,13 @@ def similar_spans(a: np.ndarray, b: np.ndarray, hits: list[tuple[int, int]], wor
     """
     cost = similarity / max(1 - similarity, 1e-9)
     found: list[tuple[int, int, int, int, float]] = []
+    # How far the run of equal shingles at the last hit on each alignment goes: hits inside it have the same spans.
+    known: dict[int, int] = {}
     for p, q in sorted(hits):
-        if any(s <= p < s + n and t <= q < t + m for s, n, t, m, _ in found):
+        if p < known.get(q - p, 0) or any(s <= p < s + n and t <= q < t + m for s, n, t, m, _ in found):
             continue
         after, before = _run_ends(a[p:], b[q:], cost), _run_ends(a[p::-1], b[q::-1], cost)
+        known[q - p] = p + int(after[0, 0])
         # The hit itself is counted in both directions.
         shortest = np.minimum(before[:, None, 0] + after[:, 0], before[:, None, 1] + after[:, 1]) - 1
         similar = (before[:, None, 2] + after[:, 2] - 1 >= 0) & (shortest + SHINGLE - 1 >= words)
@@ -108,52 +118,97 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, similarity: float = S
     ``other_id``, ``other_start``, ``other_words`` and ``similarity`` (Jaccard
     similarity of the passages' five-word shingles). A passage that many
     documents hold is reported for each of them against the first document
-    with the same windows, not for each pair; where its surroundings change
-    the windows, a document may be reported against a second one as well. Rows without an id or with fewer words have no passages;
+    that has it, not for each pair; a document may be reported against a
+    second one as well. Rows without an id or with fewer words have no passages;
     rows that share an id are taken as one by their first text.
     """
+    shortest = words - SHINGLE + 1
+
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at in range(0, b.num_rows, 500):
-                rows = []
+                keys, ids, places = [], [], []
                 for d, t in zip(b.column(0).slice(at, 500).to_pylist(), b.column(1).slice(at, 500), strict=True):
                     shingles = shingle_hashes(t.as_py() or "")
+                    shingles ^= shingles >> np.uint64(32)
                     for k, factor in enumerate(_FACTORS):
-                        values = (shingles ^ shingles >> np.uint64(32)) * factor
-                        for left, p, right in compact_windows(values, words - SHINGLE + 1):
-                            rows.append((int(values[p]) >> 2 << 2 | k, d, p))
-                if rows:
-                    keys, ids, places = zip(*rows, strict=True)
+                        values = shingles * factor
+                        if own := compact_windows(values, shortest):
+                            own = np.array(own, dtype=np.int32)
+                            keys.append(values[own[:, 1]] // np.uint64(FUNCTIONS) * np.uint64(FUNCTIONS) + np.uint64(k))
+                            ids.append(np.full(len(own), d))
+                            places.append(own)
+                if keys:
+                    left, smallest, right = np.concatenate(places).T
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.array(keys, dtype=np.uint64).view(np.int64)), pa.array(ids, pa.int64()), pa.array(places, pa.int32())],
-                        names=["key", "doc_id", "at"])
-
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).filter("doc_id is not null")
-    found = stored(texts.mapInArrow(windows, "key long, doc_id long, at int"), "compact-windows")
-    first = found.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).filter(
-        "first.doc_id < last").select("key", F.col("first.doc_id").alias("other_id"), F.col("first.at").alias("other_at"))
-    met = found.join(first, "key").filter("doc_id != other_id")
-    # The last two bits of a key are its hash function.
-    pairs = met.groupBy("doc_id", "other_id").agg(
-        F.count_distinct(F.col("key").bitwiseAND(3)).alias("functions"),
-        F.collect_set(F.struct("at", "other_at")).alias("hits")).filter(F.col("functions") >= ENOUGH).drop("functions")
-    pairs = stored(pairs, "passage-pairs")
+                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids), pa.int64()),
+                         *(pa.array(np.ascontiguousarray(x)) for x in (smallest, left, right))],
+                        names=["key", "doc_id", "at", "left", "right"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, other = None, np.zeros(0, dtype=np.uint64)
         for b in batches:
             rows = []
             for d, o, hits, mine, theirs in zip(*b.columns, strict=True):
+                # The join leaves the rows of one other document together.
+                if o.as_py() != last:
+                    last, other = o.as_py(), shingle_hashes(theirs.as_py() or "")
                 places = [(h["at"], h["other_at"]) for h in hits.as_py()]
-                for s, n, t, m, j in similar_spans(shingle_hashes(mine.as_py() or ""), shingle_hashes(theirs.as_py() or ""),
-                                                   places, words, similarity):
+                for s, n, t, m, j in similar_spans(shingle_hashes(mine.as_py() or ""), other, places, words, similarity):
                     rows.append((d.as_py(), s, n + SHINGLE - 1, o.as_py(), t, m + SHINGLE - 1, j))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                                  names=["doc_id", "start", "n_words", "other_id", "other_start", "other_words", "similarity"])
 
-    needed = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
-    held = stored(texts.join(needed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "passage-texts")
-    both = pairs.join(held.withColumnRenamed("text", "mine"), "doc_id").join(
-        held.select(F.col("doc_id").alias("other_id"), F.col("text").alias("theirs")), "other_id")
-    return both.select("doc_id", "other_id", "hits", "mine", "theirs").mapInArrow(
-        compare, "doc_id long, start long, n_words long, other_id long, other_start long, other_words long, similarity double")
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).filter("doc_id is not null")
+
+    def verified(met: DataFrame) -> DataFrame:
+        """The passages around windows that meet, where those of two functions do."""
+        pairs = met.groupBy("doc_id", "other_id").agg(
+            F.collect_set(F.struct("key", "at", "left", "right", "other_at", "other_left", "other_right")).alias("hits"),
+            F.max("new").alias("new")).filter("new").filter(F.exists("hits", lambda x: F.exists("hits", lambda y: _overlap(x, y))))
+        pairs = stored(pairs.select("doc_id", "other_id", F.transform("hits", lambda x: F.struct(
+            x["at"].alias("at"), x["other_at"].alias("other_at"))).alias("hits")), "passage-pairs")
+        needed = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
+        held = stored(texts.join(needed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")), "passage-texts")
+        both = pairs.join(held.withColumnRenamed("text", "mine"), "doc_id").join(
+            held.select(F.col("doc_id").alias("other_id"), F.col("text").alias("theirs")), "other_id")
+        return stored(both.select("doc_id", "other_id", "hits", "mine", "theirs").mapInArrow(
+            compare, "doc_id long, start long, n_words long, other_id long, other_start long, other_words long, similarity double"),
+            "passages")
+
+    def unexplained(rows: DataFrame, spans: DataFrame) -> DataFrame:
+        """The windows whose smallest shingle is in none of the document's passages."""
+        spans = spans.select(F.col("doc_id").alias("_doc"), "start", (F.col("start") + F.col("n_words") - SHINGLE).alias("end"))
+        return stored(rows.join(spans, (F.col("doc_id") == F.col("_doc")) & F.col("at").between(F.col("start"), F.col("end")), "left_anti"),
+                      "passage-windows")
+
+    found = stored(texts.mapInArrow(windows, "key long, doc_id long, at int, left int, right int"), "compact-windows")
+    first = found.groupBy("key").agg(F.min(F.struct("doc_id", "at", "left", "right")).alias("first"), F.max("doc_id").alias("last"),
+                                     F.count(F.lit(1)).alias("n")).filter("first.doc_id < last").drop("last")
+    shared = stored(found.join(first, "key"), "shared-windows")
+    later = shared.filter("doc_id != first.doc_id")
+    results = [verified(later.select("key", "doc_id", "at", "left", "right", *_other("first."), F.lit(True).alias("new")))]
+    left = unexplained(later.filter("n > 2").drop("n"), results[0])
+    # Each time, more of the other documents are taken in, so that most of a large group is explained by few of them.
+    most = shared.agg(F.max("n")).first()[0] or 0
+    steps = max(1, math.ceil(math.log(max(most, 1), GROWTH)))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    for k in range(1, steps + 1):
+        if left.isEmpty():
+            break
+        low, high = (GROWTH ** (k - 1 - steps) if k > 1 else 0.0), GROWTH ** (k - steps)
+        others = shared.filter((share >= low) & (share < high)).select("key", *_other(""))
+        met = left.join(others, "key").filter("other_id < doc_id").withColumn("new", F.expr("other_id != first.doc_id or other_at != first.at"))
+        results.append(verified(met.drop("first")))
+        left = unexplained(left, results[-1]) if k < steps else left
+    return reduce(DataFrame.unionByName, results)
+
+
+def _other(row: str) -> list[Column]:
+    return [F.col(f"{row}doc_id").alias("other_id"), *(F.col(f"{row}{x}").alias(f"other_{x}") for x in ("at", "left", "right"))]
+
+
+def _overlap(x: Column, y: Column) -> Column:
+    """Whether two windows that meet are of different hash functions."""
+    return F.pmod(x["key"], F.lit(FUNCTIONS)) < F.pmod(y["key"], F.lit(FUNCTIONS))

@@ -275,3 +275,12 @@ def test_a_passage_with_a_changed_or_added_word_is_one_span():
         b = fingerprints.shingle_hashes(" ".join([*words[:28], *middle, *words[29:]]))
         for hit in ((3, 3), (50, 49 + len(middle))):
             assert [x[:2] for x in passages.similar_spans(a, b, [hit])] == [(0, 52)]
+
+
+def test_passages_the_first_document_lacks_are_found(spark):
+    # Documents 2k and 2k + 1 share 60 words, and document 0 has 40 of them.
+    shared = {k: prose(300 + k, 60) for k in range(1, 13)}
+    rows = [(0, " ".join(prose(400 + k, 60) + " " + " ".join(x.split()[10:50]) for k, x in shared.items()))]
+    rows += [(2 * k + i, f"{prose(500 + 2 * k + i, 80)} {x} {prose(600 + 2 * k + i, 80)}") for k, x in shared.items() for i in (0, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2 * k + 1, 2 * k) for k in shared}
