@@ -31,8 +31,8 @@ from ledgerlens.llm.shared import stored
 WORDS = 50
 SIMILARITY = 0.8
 GAP = 32
-# Two of three functions must agree.
-FUNCTIONS = 3
+# Two of eight functions must agree: at a similarity of 0.8, one pair in 12,000 does not.
+FUNCTIONS = 8
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # How many times more documents each further comparison takes in.
 GROWTH = 8

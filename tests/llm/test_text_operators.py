@@ -284,3 +284,12 @@ def test_passages_the_first_document_lacks_are_found(spark):
     rows += [(2 * k + i, f"{prose(500 + 2 * k + i, 80)} {x} {prose(600 + 2 * k + i, 80)}") for k, x in shared.items() for i in (0, 1)]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.other_id) for r in found} == {(2 * k + 1, 2 * k) for k in shared}
+
+
+def test_passages_at_the_required_similarity_are_found(spark):
+    rows = []
+    for k in range(150):
+        words = prose(1000 + k, 90).split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join("changed" if i in (30, 60) else w for i, w in enumerate(words)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(2 * k + 1, 2 * k) for k in range(150)}
