@@ -9,8 +9,8 @@ windows with room for t shingles, though it has n^2 subsequences (after Peng
 et al., "Near-Duplicate Sequence Search at Scale", 2023).
 
 Windows with the same smallest shingle are joined with the first of them.
-Where windows of two hash functions meet, the documents are compared shingle by
-shingle. What the first document
+Where windows of two hash functions overlap in both documents, with room for a
+passage, the documents are compared shingle by shingle. What the first document
 does not explain is compared with the others that have the same shingle.
 """
 
@@ -163,10 +163,10 @@ def repeated_passages(docs: DataFrame, words: int = WORDS, similarity: float = S
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).filter("doc_id is not null")
 
     def verified(met: DataFrame) -> DataFrame:
-        """The passages around windows that meet, where those of two functions do."""
+        """The passages around windows that meet, where those of two functions overlap."""
         pairs = met.groupBy("doc_id", "other_id").agg(
             F.collect_set(F.struct("key", "at", "left", "right", "other_at", "other_left", "other_right")).alias("hits"),
-            F.max("new").alias("new")).filter("new").filter(F.exists("hits", lambda x: F.exists("hits", lambda y: _overlap(x, y))))
+            F.max("new").alias("new")).filter("new").filter(F.exists("hits", lambda x: F.exists("hits", lambda y: _overlap(x, y, shortest))))
         pairs = stored(pairs.select("doc_id", "other_id", F.transform("hits", lambda x: F.struct(
             x["at"].alias("at"), x["other_at"].alias("other_at"))).alias("hits")), "passage-pairs")
         needed = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
@@ -209,6 +209,11 @@ def _other(row: str) -> list[Column]:
     return [F.col(f"{row}doc_id").alias("other_id"), *(F.col(f"{row}{x}").alias(f"other_{x}") for x in ("at", "left", "right"))]
 
 
-def _overlap(x: Column, y: Column) -> Column:
-    """Whether two windows that meet are of different hash functions."""
-    return F.pmod(x["key"], F.lit(FUNCTIONS)) < F.pmod(y["key"], F.lit(FUNCTIONS))
+def _overlap(x: Column, y: Column, shortest: int) -> Column:
+    """Whether two functions' windows have a passage in common, in both documents, that holds both smallest shingles."""
+    met = F.pmod(x["key"], F.lit(FUNCTIONS)) < F.pmod(y["key"], F.lit(FUNCTIONS))
+    for side in ("", "other_"):
+        start, end = F.greatest(x[f"{side}left"], y[f"{side}left"]), F.least(x[f"{side}right"], y[f"{side}right"])
+        met &= (end - start + 1 >= shortest) & (start <= F.least(x[f"{side}at"], y[f"{side}at"])) & (
+            end >= F.greatest(x[f"{side}at"], y[f"{side}at"]))
+    return met

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import (contamination, fingerprints, lines, packing, passages, queries, resampling, simhash,
                             token_files, toxicity, warc)
@@ -293,3 +294,13 @@ def test_passages_at_the_required_similarity_are_found(spark):
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join("changed" if i in (30, 60) else w for i, w in enumerate(words)))]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.other_id) for r in found} == {(2 * k + 1, 2 * k) for k in range(150)}
+
+
+def test_windows_overlap_only_with_room_for_a_passage(spark):
+    window = "named_struct('key', {}L, 'at', {}, 'left', {}, 'right', {}, 'other_at', {}, 'other_left', {}, 'other_right', {})"
+    one = window.format(8, 50, 0, 99, 150, 100, 199)
+    others = {window.format(9, 60, 40, 120, 160, 140, 220): True, window.format(9, 90, 70, 160, 190, 170, 260): False,
+              window.format(9, 60, 40, 120, 460, 440, 520): False, window.format(16, 60, 40, 120, 160, 140, 220): False}
+    for other, want in others.items():
+        row = spark.range(1).selectExpr(f"{one} as x", f"{other} as y")
+        assert row.select(passages._overlap(F.col("x"), F.col("y"), 46)).first()[0] is want
