@@ -23,6 +23,7 @@ from ledgerlens.operators.graph import connected_components
 SHINGLE = 5
 FUNCTIONS = 64
 BANDS = 16
+BLOCK = 1000
 _random = np.random.default_rng(5)
 _A = _random.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _B = _random.integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64)
@@ -140,9 +141,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, doc_id: str = "d
     """``doc_id`` and ``class_id``, the smallest id of the documents it is linked to.
 
     Documents whose fingerprints agree in a whole band of four values are
-    compared with the band's first and previous members, and linked if their
-    shingle sets have at least the given Jaccard similarity. Equal shingle
-    sets count as one, and links in a band grow with its size, not its square.
+    compared, each with each, and linked if their shingle sets have at least
+    the given Jaccard similarity. Equal shingle sets count as one.
     """
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -160,12 +160,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, doc_id: str = "d
     sets = stored(rows.withColumn("same", same).groupBy("same").agg(
         F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")).filter("node is not null"),
         "minhash-sets")
-    from pyspark.sql import Window
-
-    members = sets.select("node", F.posexplode("bands").alias("band", "value"))
-    by_band = Window.partitionBy("band", "value").orderBy("node")
-    pairs = members.select("node", F.array(F.first("node").over(by_band), F.lag("node").over(by_band)).alias("others"))
-    pairs = pairs.select("node", F.explode(F.array_compact("others")).alias("other")).filter("node != other").distinct()
+    members = sets.select("node", F.size("shingles").alias("n"), F.posexplode("bands").alias("band", "value"))
+    pairs = stored(band_pairs(stored(members, "minhash-bands"), similarity), "minhash-pairs")
     a, b = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("node", "other"))
     common = F.size(F.array_intersect("node_set", "other_set"))
     union = F.size("node_set") + F.size("other_set") - common
@@ -174,3 +170,22 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, doc_id: str = "d
     classes = sets.select("same", "node").join(connected_components(edges), "node", "left").select(
         "same", F.coalesce("component_id", "node").alias("class_id"))
     return keyed.join(classes, "same", "left").select("doc_id", "class_id")
+
+
+def band_pairs(members: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
+    """Each ``node, other`` that share a band's value and whose numbers of shingles ``n`` allow the similarity.
+
+    A large band is dealt into blocks of about ``block`` members, and each two
+    blocks meet under a key of their own, so no task has a whole band.
+    """
+    bands = members.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").select(
+        "band", "value", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    dealt = members.join(bands, ["band", "value"]).withColumn("own", F.expr("cast(pmod(xxhash64(node), blocks) as int)")).withColumn(
+        "met", F.explode(F.expr("sequence(0, blocks - 1)")))
+    key = ["band", "value", "low", "high"]
+    a = dealt.filter("own <= met").select("band", "value", F.col("own").alias("low"), F.col("met").alias("high"), "node", "n")
+    b = dealt.filter("met <= own").select("band", "value", F.col("met").alias("low"), F.col("own").alias("high"),
+                                          F.col("node").alias("other"), F.col("n").alias("m"))
+    near = F.least("n", "m") >= F.lit(similarity) * F.greatest("n", "m")
+    return a.join(b, key).filter("low < high or node > other").filter(near).select(
+        F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()

@@ -304,3 +304,21 @@ def test_windows_overlap_only_with_room_for_a_passage(spark):
     for other, want in others.items():
         row = spark.range(1).selectExpr(f"{one} as x", f"{other} as y")
         assert row.select(passages._overlap(F.col("x"), F.col("y"), 46)).first()[0] is want
+
+
+def test_band_members_all_meet(spark):
+    members = spark.createDataFrame([(i, 100, 0, 7) for i in range(9)] + [(20, 50, 0, 7), (21, 100, 1, 7)], "node long, n int, band int, value long")
+    for block in (2, 100):
+        found = [tuple(r) for r in fingerprints.band_pairs(members, 0.8, block).collect()]
+        assert sorted(found) == [(i, j) for i in range(9) for j in range(i)]
+
+
+def test_similar_documents_in_mixed_bands_are_linked(spark):
+    base, r, rows = prose(700, 200).split(), random.Random(7), []
+    for k in range(40):
+        own = list(base)
+        for i in r.sample(range(200), 4):
+            own[i] = f"own{k}"
+        rows += [(k, " ".join(own)), (100 + k, " ".join([*own[:100], "changed", *own[101:]]))]
+    found = {x.doc_id: x.class_id for x in fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[k] == found[100 + k] for k in range(40)) and len(set(found.values())) > 1
