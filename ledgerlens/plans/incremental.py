@@ -24,18 +24,21 @@ from ledgerlens.sources.tables import commit_log, committed_batches, read_curren
 DATE_COL = "txn_date"
 
 
-def ingestion_batches(raw_txns: DataFrame, days_per_batch: int = 1) -> list[tuple[dt.date, dt.date, str]]:
+def ingestion_batches(raw_txns: DataFrame, days_per_batch: int = 1) -> list[tuple[dt.date | None, dt.date | None, str]]:
     """Consecutive ranges of UTC ingestion days present in the feed, oldest first, each with its batch id.
 
     The id holds the number of rows and the sum of their hashes. Only one row
-    for each day reaches the Spark driver (a few hundred per year).
+    for each day reaches the Spark driver (a few hundred per year). Rows without
+    an ingestion time are a batch of their own, without days, before all others.
     """
     content = F.sum(F.xxhash64(*raw_txns.columns).cast("decimal(38,0)"))
-    days = sorted(tuple(r) for r in raw_txns.filter("ingested_at is not null").groupBy(utc_date("ingested_at")).agg(
-        F.count(F.lit(1)), content).collect())
+    found = [tuple(r) for r in raw_txns.groupBy(utc_date("ingested_at")).agg(F.count(F.lit(1)), content).collect()]
+    undated = [(None, None, f"undated_{n}_{int(h) % 2**64:016x}") for day, n, h in found if day is None]
+    days = sorted(x for x in found if x[0] is not None)
     groups = [days[i:i + days_per_batch] for i in range(0, len(days), days_per_batch)]
-    return [(g[0][0], g[-1][0], f"{g[0][0]}_{g[-1][0]}_{sum(n for _, n, _ in g)}_{sum(int(h) for *_, h in g) % 2**64:016x}")
-            for g in groups]
+    return undated + [
+        (g[0][0], g[-1][0], f"{g[0][0]}_{g[-1][0]}_{sum(n for _, n, _ in g)}_{sum(int(h) for *_, h in g) % 2**64:016x}")
+        for g in groups]
 
 
 def merge_versions(existing: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
@@ -75,9 +78,11 @@ def upsert_rows(spark: SparkSession, target_dir: str, batch: str, raw_rows: Data
     return sorted(dates)
 
 
-def upsert_batch(spark: SparkSession, target_dir: str, raw_txns: DataFrame, lo: dt.date, hi: dt.date,
+def upsert_batch(spark: SparkSession, target_dir: str, raw_txns: DataFrame, lo: dt.date | None, hi: dt.date | None,
                  batch: str) -> list[dt.date]:
-    """Merge the rows ingested on UTC days ``[lo, hi]`` into the current-state table."""
+    """Merge the rows ingested on UTC days ``[lo, hi]``, or those without an ingestion time, into the current-state table."""
+    if lo is None or hi is None:
+        return upsert_rows(spark, target_dir, batch, raw_txns.filter("ingested_at is null"))
     # Compared with instants, so that the filter reaches the Parquet scan.
     start, end = (dt.datetime.combine(d, dt.time(), dt.timezone.utc) for d in (lo, hi + dt.timedelta(days=1)))
     at = F.col("ingested_at")

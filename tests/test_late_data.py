@@ -23,6 +23,16 @@ def test_rows_added_to_a_merged_day_are_merged(spark, sf0001):
     assert len(commit_log(spark, target)) == before
 
 
+def test_rows_without_an_ingestion_time_are_merged(spark, sf0001):
+    feed = spark.read.parquet(os.path.join(sf0001, "txns.parquet"))
+    day = feed.filter(F.to_date("ingested_at") == "2024-03-05")
+    undated = F.crc32(F.col("txn_id").cast("string").cast("binary")) % 3 == 0
+    day = day.withColumn("ingested_at", F.when(~undated, F.col("ingested_at")))
+    assert not day.filter("ingested_at is null").isEmpty()
+    whole = upsert_txns(spark, new_run(f"{shared_dir(spark)}/undated"), day)
+    assert whole.count() == day.select("txn_id").distinct().count()
+
+
 def test_global_positions_on_many_rows(spark):
     n = 300_000
     rows = spark.range(n).select(F.xxhash64("id").alias("v"), "id", F.lit("x").alias("extra"), F.lit(1).alias("one"))
