@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import contamination, lines, packing, simhash, toxicity
 from ledgerlens.llm.queries import toxicity_model, vocabulary
-from ledgerlens.llm.shared import new_folder
+from ledgerlens.llm.shared import new_folder, stored
+from ledgerlens.operators.ranking import global_positions
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +33,18 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
-    Documents without an id stay, as nothing can name them; of rows that
-    repeat an id one stays.
+    Documents without an id stay, as nothing can name them. Where different
+    texts share an id, each is judged by its own text.
     """
-    found = simhash.near_duplicates(docs, shingle=4, distance=4)
-    ids = found.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")).checkpoint()
-    kept = docs.join(ids.filter("doc_id != component_id"), "doc_id", "left_anti").select(docs.columns)
-    if ids.filter("doc_id is not null and n > 1").isEmpty():
-        return kept
-    return kept.filter("doc_id is null").unionByName(kept.filter("doc_id is not null").dropDuplicates(["doc_id"]))
+    named = docs.filter("doc_id is not null")
+    if named.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        found = simhash.near_duplicates(docs, shingle=4, distance=4)
+        return docs.join(found.filter("doc_id != component_id"), "doc_id", "left_anti").select(docs.columns)
+    # Places in the order of the ids stand for them, so that each row has its own.
+    placed = stored(global_positions(named, [F.col("doc_id"), F.col("text")], "_place"), "placed-documents")
+    found = simhash.near_duplicates(placed, shingle=4, distance=4, doc_id="_place").filter("doc_id != component_id")
+    kept = placed.join(found.select(F.col("doc_id").alias("_place")), "_place", "left_anti").select(docs.columns)
+    return docs.filter("doc_id is null").unionByName(kept)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
