@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (contamination, fingerprints, lines, packing, passages, resampling, simhash, token_files,
+from ledgerlens.llm import (caps, contamination, fingerprints, lines, packing, passages, resampling, simhash, token_files,
                             toxicity, warc)
 from ledgerlens.llm.shared import new_folder
 
@@ -97,3 +97,8 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty or more words that a document nearly shares with another one."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.95 or more."""
+    return caps.near_duplicates(_table(spark, data_dir, "embeddings"), cosine=0.95)
