@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
-from ledgerlens.plans import activity, anomalies, approx, balances, customers, fraud, incremental, kpis, loans, logins, network
+from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, customers, fraud, incremental, kpis, loans,
+                              logins, network, stolen_money)
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
@@ -262,6 +263,21 @@ def fraud_rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.fraud_rule_effectiveness(b.stored_txns(*fraud.RULE_COLUMNS), b.raw("disputes"))
 
 
+def card_testing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return card_testing.card_testing_sequences(b.txns, b.fx_daily)
+
+
+def stolen_money_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return stolen_money.stolen_money_trace(b.txns, b.raw("accounts"), b.raw("disputes"), b.fx_daily)
+
+
+def savings_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return activity.savings_rate_by_segment(b.txns, b.raw("accounts"), b.raw("customers"), b.fx_daily)
+
+
 def large_cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return fraud.large_cash_reports(b.txns, b.raw("accounts"), b.fx_daily)

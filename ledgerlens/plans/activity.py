@@ -113,6 +113,39 @@ def _customer_txns(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return txns.join(accounts.select("account_id", "customer_id"), "account_id", "inner")
 
 
+def savings_rate_by_segment(txns: DataFrame, accounts: DataFrame, customers: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """Per customer segment and UTC month, the share of incoming US dollars that does not leave again.
+
+    Transfers between accounts of one customer neither arrive nor leave.
+    """
+    owners = accounts.select("account_id", "customer_id")
+    posted = txns.filter(_posted()).select("account_id", "txn_type", "amount", "currency", "counterparty_account_id", utc_date("ts").alias("day"))
+    priced = with_daily_rate(posted, daily_rates, "currency", "day", "rate").withColumn("usd", usd_exact("amount", "rate"))
+    # Only transfers look their other side up.
+    own = owners.select(F.col("account_id").alias("other_account"), F.col("customer_id").alias("other_customer"))
+    other = F.when(F.col("txn_type").isin("transfer_in", "transfer_out"), F.col("counterparty_account_id"))
+    moved = (priced.filter("usd is not null").join(owners, "account_id").withColumn("other_account", other)
+             .join(own, "other_account", "left").filter(~F.col("customer_id").eqNullSafe(F.col("other_customer"))))
+    by = moved.join(customers.select("customer_id", "segment"), "customer_id").groupBy("segment", F.trunc("day", "month").alias("month_start"))
+    sums = by.agg(*[F.coalesce(F.sum(F.when(way("txn_type"), F.col("usd"))), F.lit(0)).alias(name)
+                    for name, way in (("incoming", is_credit), ("outgoing", is_debit))])
+    return sums.select("segment", "month_start", F.col("incoming").cast("double").alias("incoming_usd"),
+                       F.col("outgoing").cast("double").alias("outgoing_usd"),
+                       ratio(F.col("incoming") - F.col("outgoing"), "incoming").alias("savings_rate"))
+
+
+SAVINGS_RATE_BY_SEGMENT_SQL = with_canonical(f"""
+, m AS (SELECT c.segment, CAST(date_trunc('month', p.txn_day) AS DATE) AS month_start,
+               coalesce(sum(p.usd) FILTER (WHERE p.txn_type IN {CREDIT_TYPES_SQL}), 0) AS i,
+               coalesce(sum(p.usd) FILTER (WHERE p.txn_type IN {DEBIT_TYPES_SQL}), 0) AS o
+        FROM posted_usd p JOIN accounts a USING (account_id) JOIN customers c USING (customer_id)
+        LEFT JOIN accounts b ON b.account_id = p.counterparty_account_id AND p.txn_type IN ('transfer_in', 'transfer_out')
+        WHERE p.usd IS NOT NULL AND b.customer_id IS DISTINCT FROM a.customer_id GROUP BY ALL)
+SELECT segment, month_start, CAST(i AS DOUBLE) AS incoming_usd, CAST(o AS DOUBLE) AS outgoing_usd,
+       CASE WHEN i <> 0 THEN CAST(i - o AS DOUBLE) / CAST(i AS DOUBLE) END AS savings_rate FROM m
+""")
+
+
 def signup_cohort_activity(customers: DataFrame, txns: DataFrame, accounts: DataFrame, year: int = 2024) -> DataFrame:
     """Share of each monthly sign-up cohort of ``year`` active in each later month."""
     start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
