@@ -52,7 +52,7 @@ def txn_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) ->
     return read_stream(spark, folder, TXNS, files_per_trigger)
 
 
-def _epoch(epoch_id: int) -> str:
+def epoch_name(epoch_id: int) -> str:
     return f"epoch-{epoch_id:012d}"
 
 
@@ -70,8 +70,8 @@ def _clean_on(spark: SparkSession, state_dir: str, accounts: DataFrame, dates: l
     return validate_txns(current, accounts)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, mode: str = "append"):
+    writer = stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     q = writer.start()
     if available_now:
@@ -89,7 +89,7 @@ def ingest_txns(spark: SparkSession, stream: DataFrame, accounts: DataFrame, roo
     state_dir, main_dir, quarantine_dir = f"{root}/state", f"{root}/main", f"{root}/quarantine"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        bid = _epoch(epoch_id)
+        bid = epoch_name(epoch_id)
         if bid in committed_batches(spark, quarantine_dir):
             return
         dates = upsert_rows(spark, state_dir, bid, batch)
@@ -100,7 +100,7 @@ def ingest_txns(spark: SparkSession, stream: DataFrame, accounts: DataFrame, roo
         write_batch(spark, main_dir, bid, checked.filter(F.col("reason").isNull()).drop("reason"), DATE_COL, labels)
         write_batch(spark, quarantine_dir, bid, checked.filter(F.col("reason").isNotNull()), DATE_COL, labels)
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def velocity_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str, checkpoint: str,
@@ -114,7 +114,7 @@ def velocity_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
     state_dir, alert_dir = f"{root}/state", f"{root}/alerts"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        bid = _epoch(epoch_id)
+        bid = epoch_name(epoch_id)
         if bid in committed_batches(spark, alert_dir):
             return
         dates = upsert_rows(spark, state_dir, bid, batch)
@@ -126,7 +126,7 @@ def velocity_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
         alerts = fraud.velocity_bursts(clean).withColumn(DATE_COL, utc_date("ts")).filter(F.col(DATE_COL).isin(redo))
         write_batch(spark, alert_dir, bid, alerts, DATE_COL, [d.isoformat() for d in redo])
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def hourly_spend(spark: SparkSession, stream: DataFrame, accounts: DataFrame, daily_rates: DataFrame, root: str,
@@ -135,7 +135,7 @@ def hourly_spend(spark: SparkSession, stream: DataFrame, accounts: DataFrame, da
     state_dir, out_dir = f"{root}/state", f"{root}/hourly"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        bid = _epoch(epoch_id)
+        bid = epoch_name(epoch_id)
         if bid in committed_batches(spark, out_dir):
             return
         dates = upsert_rows(spark, state_dir, bid, batch)
@@ -146,7 +146,7 @@ def hourly_spend(spark: SparkSession, stream: DataFrame, accounts: DataFrame, da
         spend = hourly_spend_batch(clean, daily_rates).withColumn(DATE_COL, utc_date("hour_start"))
         write_batch(spark, out_dir, bid, spend, DATE_COL, [d.isoformat() for d in dates])
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def hourly_spend_batch(txns: DataFrame, daily_rates: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def takeover_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
     state_dir, login_dir, alert_dir = f"{root}/state", f"{root}/logins", f"{root}/alerts"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        bid = _epoch(epoch_id)
+        bid = epoch_name(epoch_id)
         if bid in committed_batches(spark, alert_dir):
             return
         txn_rows = batch.filter(F.col("kind") == "txn").select("txn.*")
@@ -209,7 +209,7 @@ def takeover_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
         alerts = alerts.withColumn(DATE_COL, utc_date("ts")).filter(F.col(DATE_COL).isin(redo))
         write_batch(spark, alert_dir, bid, alerts, DATE_COL, [d.isoformat() for d in redo])
 
-    return _run(stream, handle, checkpoint, available_now)
+    return run_batches(stream, handle, checkpoint, available_now)
 
 
 def read_table(spark: SparkSession, table_dir: str, column: str = DATE_COL) -> DataFrame | None:
