@@ -23,16 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions.money import status_rank
-from ledgerlens.functions.time import US_PER_DAY, US_PER_HOUR, epoch_us, floor_div, utc_date
+from ledgerlens.functions.time import US_PER_DAY, US_PER_HOUR, epoch_us, floor_div
 from ledgerlens.plans.incremental import DATE_COL
 from ledgerlens.sources.canonical import normalise_txns, validate_txns, with_canonical
 from ledgerlens.sources.tables import committed_batches, read_current, write_batch
-from ledgerlens.streaming.ledger import LATENESS, epoch_name, run_batches
+from ledgerlens.streaming.alerts import apply_changes
+from ledgerlens.streaming.ledger import LATENESS, SETTLED_US, epoch_name, run_batches
 
 PAYMENTS = ("card_purchase", "bill_payment", "transfer_out")
 WINDOW_US = 6 * US_PER_HOUR
-# A transaction's last version (a reversal, say) arrives within this time of its day.
-SETTLED_US = 30 * US_PER_DAY
 NEITHER, POSTED, DECLINED = 0, 1, 2
 
 STATE = ("txn_id array<long>, us array<long>, ingested array<long>, rank array<long>, cents array<long>, "
@@ -115,14 +114,7 @@ def unrecovered_declines(spark: SparkSession, stream: DataFrame, accounts: DataF
             changes = batch.filter("txn_id is not null").select(
                 "txn_id", "account_id", F.timestamp_micros("us").alias("ts"), "txn_type",
                 (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("amount"), "alert")
-            changes = changes.withColumn(DATE_COL, utc_date("ts"))
-            dates = sorted(r[0] for r in changes.select(DATE_COL).distinct().collect())
-            raised = changes.filter("alert").drop("alert")
-            held = read_current(spark, alert_dir, DATE_COL)
-            if held is not None:
-                kept = held.filter(F.col(DATE_COL).isin(dates)).join(changes.select("txn_id"), "txn_id", "left_anti")
-                raised = raised.unionByName(kept)
-            write_batch(spark, alert_dir, bid, raised, DATE_COL, [d.isoformat() for d in dates])
+            apply_changes(spark, alert_dir, bid, changes, ["txn_id"])
         finally:
             batch.unpersist()
 

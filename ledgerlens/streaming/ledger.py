@@ -1,14 +1,12 @@
-"""Streaming ingest and alerting over the ledger and sign-in feeds.
+"""Streaming ingest and alerting over the ledger feed.
 
 Each query reads its feed with ``readStream`` and a declared schema and
 handles every micro-batch in ``foreachBatch``:
 
-1. exact repeats are dropped with a watermarked deduplication on
-   ``(txn_id, status)``, whose state the checkpoint keeps;
-2. the micro-batch is merged by ``txn_id`` into a committed current-state
-   table (``ledgerlens.plans.incremental``), so a row arriving days late
-   still replaces or joins its transaction;
-3. the output tables are recomputed for the transaction dates the batch
+1. the micro-batch is merged by ``txn_id`` into a committed current-state
+   table (``ledgerlens.plans.incremental``), so repeats change nothing and a
+   row arriving days late still replaces or joins its transaction;
+2. the output tables are recomputed for the transaction dates the batch
    touched, from that state, and committed under the micro-batch's epoch id.
 
 A restarted query replays the uncommitted epoch from its checkpoint; an
@@ -24,16 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import is_debit, usd_exact
-from ledgerlens.functions.time import hour_start, utc_date
+from ledgerlens.functions.time import US_PER_DAY, hour_start, utc_date
 from ledgerlens.operators.rates import with_daily_rate
-from ledgerlens.plans import fraud, logins as login_rules
+from ledgerlens.plans import fraud
 from ledgerlens.plans.incremental import DATE_COL, upsert_rows
 from ledgerlens.sources.canonical import TXN_COLUMNS, validate_txns
-from ledgerlens.sources.schemas import LOGINS, TXNS
+from ledgerlens.sources.schemas import TXNS
 from ledgerlens.sources.tables import committed_batches, read_current, write_batch
 
 # Rows may arrive this late after their own timestamp and still count.
 LATENESS = "14 days"
+# A transaction's last version (a reversal, say) arrives within this time of its day.
+SETTLED_US = 30 * US_PER_DAY
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -158,60 +158,6 @@ def hourly_spend_batch(txns: DataFrame, daily_rates: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_txns"), F.sum(usd_exact("amount", "_rate")).cast("double").alias("spend_usd"))
 
 
-def takeover_stream(spark: SparkSession, txn_folder: str, login_folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Sign-ins and ledger rows as one stream: ``kind`` tells them apart."""
-    t = txn_stream(spark, txn_folder, files_per_trigger).select(
-        F.lit("txn").alias("kind"), F.struct(*TXNS.fieldNames()).alias("txn"),
-        F.lit(None).cast(LOGINS).alias("login"))
-    lg = read_stream(spark, login_folder, LOGINS, files_per_trigger).withWatermark("ts", LATENESS)
-    lg = lg.select(F.lit("login").alias("kind"), F.lit(None).cast(TXNS).alias("txn"),
-                   F.struct(*LOGINS.fieldNames()).alias("login"))
-    return t.unionByName(lg)
-
-
-def takeover_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str, checkpoint: str,
-                    available_now: bool = True):
-    """Alerts for payments after a run of failed sign-ins, from both streams.
-
-    Either feed may run ahead of the other: both are kept as committed state,
-    and the alert dates a batch can affect are recomputed from that state (a
-    sign-in can affect payments up to two days later through the three-hour
-    failure window and the six-hour spending window).
-    """
-    state_dir, login_dir, alert_dir = f"{root}/state", f"{root}/logins", f"{root}/alerts"
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        bid = epoch_name(epoch_id)
-        if bid in committed_batches(spark, alert_dir):
-            return
-        txn_rows = batch.filter(F.col("kind") == "txn").select("txn.*")
-        login_rows = batch.filter(F.col("kind") == "login").select("login.*").dropDuplicates(["login_id"])
-        dates = set(upsert_rows(spark, state_dir, bid, txn_rows))
-        login_dates = sorted({r[0] for r in login_rows.select(utc_date("ts")).distinct().collect()})
-        if login_dates and bid not in committed_batches(spark, login_dir):
-            prior = read_current(spark, login_dir, "login_date")
-            keep = login_rows.withColumn("login_date", utc_date("ts"))
-            if prior is not None:
-                keep = prior.filter(F.col("login_date").isin(login_dates)).unionByName(keep).dropDuplicates(["login_id"])
-            write_batch(spark, login_dir, bid, keep, "login_date", [d.isoformat() for d in login_dates])
-        redo = sorted(dates | set(_days_around(login_dates, 0, 2)))
-        if not redo:
-            return
-        lg = read_current(spark, login_dir, "login_date")
-        checked = _clean_on(spark, state_dir, accounts, redo)
-        clean = checked.filter(F.col("reason").isNull()).drop("reason")
-        if lg is None:
-            alerts = spark.createDataFrame([], "login_id long, txn_id long, customer_id long, n_failed long, "
-                                              "ts timestamp, amount decimal(18,2)")
-        else:
-            lg = lg.filter(F.col("login_date").isin(_days_around(redo, 2, 0))).drop("login_date")
-            alerts = login_rules.failed_logins_then_transfer(lg, clean, accounts)
-        alerts = alerts.withColumn(DATE_COL, utc_date("ts")).filter(F.col(DATE_COL).isin(redo))
-        write_batch(spark, alert_dir, bid, alerts, DATE_COL, [d.isoformat() for d in redo])
-
-    return run_batches(stream, handle, checkpoint, available_now)
-
-
 def read_table(spark: SparkSession, table_dir: str, column: str = DATE_COL) -> DataFrame | None:
     """Current contents of a table maintained by these queries."""
     t = read_current(spark, table_dir, column)
