@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
-from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, customers, fraud, incremental, kpis, loans,
-                              logins, network, stolen_money)
+from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, compromise, customers, fraud, incremental,
+                              kpis, loans, logins, network, stolen_money)
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
@@ -268,6 +268,11 @@ def card_testing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_testing.card_testing_sequences(b.txns, b.fx_daily)
 
 
+def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return compromise.common_point_of_purchase(b.txns, b.raw("disputes"))
+
+
 def stolen_money_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return stolen_money.stolen_money_trace(b.txns, b.raw("accounts"), b.raw("disputes"), b.fx_daily)
