@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import stored
+from ledgerlens.llm.shared import spread, stored
 from ledgerlens.operators.graph import connected_components
 
 CODES = 16
@@ -106,7 +106,7 @@ def filters(vectors: DataFrame, dim: int, n: int, cosine: float, miss: float) ->
                     row, found = code.passed(matrix, least)
                     yield pa.RecordBatch.from_arrays([pa.array(nodes[row]), pa.array(found * CODES + k)], names=["node", "filter"])
 
-    return vectors.select("node", "vector").mapInArrow(passed, "node long, filter long")
+    return spread(vectors.select("node", "vector"), "node").mapInArrow(passed, "node long, filter long")
 
 
 def _compared(pairs: DataFrame, cosine: float) -> DataFrame:
