@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
 from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, compromise, customers, fraud, incremental,
-                              kpis, loans, logins, network, stolen_money)
+                              kpis, loans, logins, network, stolen_money, summaries)
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
@@ -508,6 +508,15 @@ def daily_kpi_incremental(spark: SparkSession, data_dir: str, days_per_batch: in
                                              b.raw("txns"), b.raw("accounts"), b.fx_daily, days_per_batch)
 
 
+def period_kpis_from_daily_summaries(spark: SparkSession, data_dir: str, days_per_batch: int = 31) -> DataFrame:
+    """Bring the stored daily summaries up to date and answer all periods from them."""
+    b = Bank(spark, data_dir)
+    root = f"{dataset_dir(spark, data_dir)}/daily_summary_state"
+    return summaries.period_kpis(incremental.maintain_daily(
+        spark, f"{root}/txns_current", f"{root}/days", b.raw("txns"), b.raw("accounts"),
+        lambda clean: summaries.daily_summaries(clean, b.fx_daily), days_per_batch))
+
+
 # Reports exported for the presentation, in slide order.
 EXPORTED_REPORTS = ("top_customers_by_balance", "kpi_summary", "loan_distribution", "loan_originations",
                     "fraud_pattern_summary", "monthly_kpi_trend")

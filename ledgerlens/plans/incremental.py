@@ -10,6 +10,7 @@ off, and days that have received more rows since are merged again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,16 +112,16 @@ def daily_kpis(clean: DataFrame, daily_rates: DataFrame) -> DataFrame:
     return g
 
 
-def daily_kpi_incremental(spark: SparkSession, state_dir: str, raw_txns: DataFrame, accounts: DataFrame,
-                          daily_rates: DataFrame, days_per_batch: int = 1) -> DataFrame:
-    """Keep the daily KPI table current: each batch recomputes only the dates it touched.
+def maintain_daily(spark: SparkSession, txn_dir: str, out_dir: str, raw_txns: DataFrame, accounts: DataFrame,
+                   summarise: Callable[[DataFrame], DataFrame], days_per_batch: int = 1) -> DataFrame | None:
+    """Keep a table with rows for each transaction date current: each batch recomputes only the dates it touched.
 
-    A late row lands in its own transaction date. The KPI of a date is always
-    recomputed from the full current state of that date, so the table equals
-    a recomputation over the whole feed whatever the order of arrival.
+    ``summarise`` makes the rows, with the date in ``txn_date``, from clean
+    transactions. A late row lands in its own date. A date's rows are always
+    recomputed from its full current state, so the table equals a
+    recomputation over the whole feed whatever the order of arrival.
     """
-    txn_dir, kpi_dir = f"{state_dir}/txns_current", f"{state_dir}/daily_kpi"
-    done = committed_batches(spark, kpi_dir)
+    done = committed_batches(spark, out_dir)
     for lo, hi, batch in ingestion_batches(raw_txns, days_per_batch):
         if batch in done:
             continue
@@ -129,8 +130,14 @@ def daily_kpi_incremental(spark: SparkSession, state_dir: str, raw_txns: DataFra
         current = state.filter(F.col(DATE_COL).isin(dates)).select(*TXN_COLUMNS)
         checked = validate_txns(current, accounts)
         clean = checked.filter(F.col("reason").isNull()).drop("reason")
-        kpis = daily_kpis(clean, daily_rates)
         # A date left without clean transactions gets no row.
-        write_batch(spark, kpi_dir, batch, kpis, DATE_COL, [d.isoformat() for d in dates])
-    out = read_current(spark, kpi_dir, DATE_COL)
+        write_batch(spark, out_dir, batch, summarise(clean), DATE_COL, [d.isoformat() for d in dates])
+    return read_current(spark, out_dir, DATE_COL)
+
+
+def daily_kpi_incremental(spark: SparkSession, state_dir: str, raw_txns: DataFrame, accounts: DataFrame,
+                          daily_rates: DataFrame, days_per_batch: int = 1) -> DataFrame:
+    """The daily KPI table, kept current batch by batch."""
+    out = maintain_daily(spark, f"{state_dir}/txns_current", f"{state_dir}/daily_kpi", raw_txns, accounts,
+                         lambda clean: daily_kpis(clean, daily_rates), days_per_batch)
     return out.select(DATE_COL, "n_posted", "posted_debit_usd", "posted_credit_usd", "n_declined", "n_active_accounts")
