@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
 from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, compromise, customers, fraud, incremental,
-                              kpis, loans, logins, network, stolen_money, summaries)
+                              isolation, kpis, levels, loans, logins, network, stolen_money, summaries)
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
@@ -290,6 +290,16 @@ def large_cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- anomalies and feed quality
 
+def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return isolation.unusual_accounts(isolation.account_measures(b.txns, b.fx_daily))
+
+
+def spending_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = Bank(spark, data_dir)
+    return levels.spending_level_shifts(b.txns, b.fx_daily)
+
+
 def amount_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.amount_zscore_outliers(Bank(spark, data_dir).txns)
 
