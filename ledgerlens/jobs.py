@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
-from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, compromise, customers, fraud, incremental,
-                              isolation, kpis, levels, loans, logins, network, stolen_money, summaries)
+from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, cases, compromise, customers, fraud, incremental,
+                              isolation, kpis, levels, loans, logins, matching, network, stolen_money, summaries)
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
@@ -283,6 +283,17 @@ def savings_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.savings_rate_by_segment(b.txns, b.raw("accounts"), b.raw("customers"), b.fx_daily)
 
 
+def investigation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather all fraud flags into cases; store the cases and the transactions of each, return the cases."""
+    b = Bank(spark, data_dir)
+    flags = fraud.fraud_flags(b.stored_txns(*fraud.RULE_COLUMNS))
+    members = cases.case_transactions(flags, b.raw("accounts")).checkpoint()
+    found = cases.investigation_cases(members, b.raw("disputes"), b.fx_daily)
+    table_dir = f"{dataset_dir(spark, data_dir)}/investigation_cases"
+    publish(spark, {"members": (members.select("customer_id", "case_no", "txn_id", "patterns"), ()), "cases": (found, ())}, table_dir)
+    return read_published(spark, table_dir, "cases")
+
+
 def large_cash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Bank(spark, data_dir)
     return fraud.large_cash_reports(b.txns, b.raw("accounts"), b.fx_daily)
@@ -382,6 +393,25 @@ def fuzzy_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.fuzzy_duplicate_customers(Bank(spark, data_dir).customers_loaded.clean)
 
 
+def customer_match_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how much each field says about two records being one person; store the learned weights, return the likely pairs."""
+    pairs, model = matching.customer_match_probabilities(Bank(spark, data_dir).customers_loaded.clean)
+    weights = spark.createDataFrame([(f, model.same, m, u) for f, m, u in zip(matching.FIELDS, model.m, model.u, strict=True)],
+                                    "field string, q double, m double, u double")
+    publish(spark, {"weights": (weights, ())}, f"{dataset_dir(spark, data_dir)}/customer_match_model")
+    return pairs
+
+
+def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge records of one person; store the master records and the person of every record, return the former."""
+    b = Bank(spark, data_dir)
+    customers = b.customers_loaded.clean
+    persons = matching.person_of_record(customers, customer_match_probabilities(spark, data_dir)).checkpoint()
+    table_dir = f"{dataset_dir(spark, data_dir)}/customer_master"
+    publish(spark, {"persons": (persons, ()), "masters": (matching.customer_master_records(customers, persons, b.accounts), ())}, table_dir)
+    return read_published(spark, table_dir, "masters")
+
+
 def merchant_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.merchant_name_cleanup(Bank(spark, data_dir).raw("merchants"))
 
