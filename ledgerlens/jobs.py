@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
 from ledgerlens.plans import (activity, anomalies, approx, balances, card_testing, cases, compromise, customers, fraud, incremental,
-                              isolation, kpis, levels, loans, logins, matching, network, stolen_money, summaries)
+                              isolation, kpis, levels, loans, logins, matching, network, stolen_money, summaries, transfers,
+                              warehouse)
 from ledgerlens.plans.quality import integrity_report as integrity_checks
 from ledgerlens.sources import canonical
 from ledgerlens.sources.bank import Bank
 from ledgerlens.sources.raw import read_raw
 from ledgerlens.sources.schemas import RAW_SCHEMAS
-from ledgerlens.sources.sinks import dataset_dir, latest_run, publish, read_published, write_table
+from ledgerlens.sources.sinks import commit, dataset_dir, latest_run, new_run, publish, read_published, write_table
 
 
 def _balances(b: Bank) -> DataFrame:
@@ -438,6 +439,10 @@ def money_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.money_flow_rank(b.txns, b.fx_daily)
 
 
+def internal_transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transfers.internal_transfer_reconciliation(Bank(spark, data_dir).txns)
+
+
 def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.circular_transfers(Bank(spark, data_dir).txns)
 
@@ -558,6 +563,30 @@ def period_kpis_from_daily_summaries(spark: SparkSession, data_dir: str, days_pe
 
 
 # Reports exported for the presentation, in slide order.
+def reporting_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dimensions and the transaction facts as one run, and commit it once every key is found; return the facts.
+
+    Readers see the newest committed run, so a rerun replaces all tables at once.
+    """
+    b = Bank(spark, data_dir)
+    run = new_run(f"{dataset_dir(spark, data_dir)}/warehouse")
+
+    def saved(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        write_table(df, f"{run}/{name}", partition_by=partition_by)
+        return spark.read.parquet(f"{run}/{name}")
+
+    dims = {"customers": saved("customers", customers.scd2_versions(b.raw("customers"), b.raw("customer_updates")))}
+    dims |= {name: saved(name, warehouse.one_per_key(b.raw(name), key))
+             for name, key in (("accounts", "account_id"), ("branches", "branch_id"), ("merchants", "merchant_id"))}
+    facts = warehouse.transaction_facts(b.txns, dims["customers"], dims["accounts"], dims["branches"], dims["merchants"], b.fx_daily)
+    facts = saved("transactions", facts.withColumn("month", F.date_format("txn_date", "yyyy-MM")), ("month",)).drop("month")
+    dims["days"] = saved("days", warehouse.calendar_days(facts))
+    if missing := warehouse.missing_keys(facts, dims):
+        raise ValueError(f"facts point to rows that their dimensions lack: {missing}")
+    commit(spark, run)
+    return facts
+
+
 EXPORTED_REPORTS = ("top_customers_by_balance", "kpi_summary", "loan_distribution", "loan_originations",
                     "fraud_pattern_summary", "monthly_kpi_trend")
 
@@ -568,7 +597,6 @@ def presentation_export(spark: SparkSession, data_dir: str) -> DataFrame:
     The export is one committed run folder; readers take the newest committed
     run, so the previous export is replaced as a whole, never partially.
     """
-    from ledgerlens.sources.sinks import commit, new_run
     jobs = {
         "top_customers_by_balance": top_customers_by_balance, "kpi_summary": kpi_summary,
         "loan_distribution": loan_distribution, "loan_originations": loan_originations,
@@ -589,7 +617,6 @@ def presentation_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save_model(spark: SparkSession, data_dir: str, name: str, scored) -> None:
     """Save a fitted pipeline and its holdout metrics in a new committed run folder."""
-    from ledgerlens.sources.sinks import commit, new_run
     run = new_run(f"{dataset_dir(spark, data_dir)}/models/{name}")
     scored.model.write().save(f"{run}/model")
     metrics = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in scored.metrics.items()],
