@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import new_folder
+from ledgerlens.llm.shared import free_names, new_folder
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# Parts into which the texts that hold a line are dealt.
+SALTS = 8
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -115,15 +117,18 @@ def drop_common_lines(docs: DataFrame, common: int = 10, batches: int = 4, text:
     runs = LineRuns(spark, common)
     for i in range(batches):
         runs.add(table.filter(F.col("batch") == i))
-    # What to drop is listed once for each distinct text, not for each copy.
-    dropped = (table.select("t", "u", "a", "b").join(runs.common_lines(), ["a", "b"], "left_semi").distinct()
-               .groupBy("t", "u").agg(F.collect_list("a").alias("_drop")))
+    # What to drop is listed once for each distinct text, not for each copy. A line that most texts hold meets them in several tasks.
+    common_lines = runs.common_lines().select("a", "b", F.explode(F.array(*map(F.lit, range(SALTS)))).alias("salt"))
+    dropped = (table.select("t", "u", "a", "b", F.pmod("t", F.lit(SALTS)).cast("int").alias("salt")).join(common_lines, ["a", "b", "salt"], "left_semi")
+               .groupBy("t", "u").agg(F.collect_set("a").alias("_drop")))
+
+    key_1, key_2 = free_names(docs, "key_1", "key_2")
 
     def text_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:
             keys = np.array([_text_key(t.as_py()) for t in b.column(b.schema.get_field_index(text))]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy())],
-                                             names=[*b.schema.names, "_t", "_u"])
+                                             names=[*b.schema.names, key_1, key_2])
 
     def rewrite(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:
@@ -146,7 +151,7 @@ def drop_common_lines(docs: DataFrame, common: int = 10, batches: int = 4, text:
                                              names=[*b.schema.names[:-1], "n_lines", "n_dropped"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    keyed = docs.mapInArrow(text_keys, f"{fields}, _t long, _u long")
-    joined = keyed.join(dropped, (keyed["_t"] == dropped["t"]) & (keyed["_u"] == dropped["u"]), "left").select(
-        *[keyed[f"`{c}`"] for c in docs.columns], "_drop")
+    keyed = docs.mapInArrow(text_keys, f"{fields}, `{key_1}` long, `{key_2}` long")
+    joined = keyed.join(dropped, (keyed[key_1] == dropped["t"]) & (keyed[key_2] == dropped["u"]), "left").select(
+        *[keyed[f"`{c}`"] for c in docs.columns], dropped["_drop"])
     return joined.mapInArrow(rewrite, f"{fields}, n_lines long, n_dropped long")
