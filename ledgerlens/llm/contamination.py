@@ -103,7 +103,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         F.sum(F.greatest(F.col("end") - F.col("from"), F.lit(0))).cast("long").alias("n_hit"))
     listed = (hits.select("_key", "window").distinct().join(item_windows, "window").groupBy("_key")
               .agg(F.sort_array(F.collect_set("item")).alias("items")))
-    found = covered.join(listed, "_key", "left")
+    # Written first, so that the join below can split the copies of one text over tasks.
+    found = stored(covered.join(listed, "_key", "left"), "benchmark-counts")
     result = docs.withColumn("_key", key).join(found, "_key", "left")
     return result.withColumns({
         "n_words": F.size(words_of(F.col(text))).cast("long"), "n_hit": F.coalesce("n_hit", F.lit(0).cast("long")),
