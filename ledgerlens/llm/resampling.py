@@ -52,8 +52,8 @@ def log_ratios(docs: DataFrame, targets: DataFrame, doc_id: str = "doc_id", text
     drawn by a hash of the id.
     """
     chosen = targets.select(F.col(doc_id).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(target_rows)
-    rows = docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id"), "left").select(
-        F.col(text).cast("string"), F.col("_id").isNotNull().alias("target"))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(
+        F.broadcast(chosen), F.col("id") == F.col("_id"), "left").select("text", F.col("_id").isNotNull().alias("target"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS), dtype=np.int64)

@@ -322,3 +322,13 @@ def test_similar_documents_in_mixed_bands_are_linked(spark):
         rows += [(k, " ".join(own)), (100 + k, " ".join([*own[:100], "changed", *own[101:]]))]
     found = {x.doc_id: x.class_id for x in fingerprints.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(found[k] == found[100 + k] for k in range(40)) and len(set(found.values())) > 1
+
+
+def test_extra_columns_with_any_name_are_kept(spark):
+    # Names that the operators use themselves.
+    extra = ["_id", "_t", "_u", "t", "u", "a", "b", "key_1", "_key_1", "salt", "batch"]
+    rows = [(i, f"shared line\nown {i}", *[i] * len(extra)) for i in range(12)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", *extra])
+    found = lines.drop_common_lines(df, common=10).collect()
+    assert sorted(found) == [(i, f"own {i}", *[i] * len(extra), 2, 1) for i in range(12)]
+    assert resampling.resample(df, df.filter("doc_id < 6"), share=0.5).count() == 6
