@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import free_names, new_folder
+from ledgerlens.llm.shared import free_names, new_folder, stored
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Parts into which the texts that hold a line are dealt.
@@ -121,6 +121,8 @@ def drop_common_lines(docs: DataFrame, common: int = 10, batches: int = 4, text:
     common_lines = runs.common_lines().select("a", "b", F.explode(F.array(*map(F.lit, range(SALTS)))).alias("salt"))
     dropped = (table.select("t", "u", "a", "b", F.pmod("t", F.lit(SALTS)).cast("int").alias("salt")).join(common_lines, ["a", "b", "salt"], "left_semi")
                .groupBy("t", "u").agg(F.collect_set("a").alias("_drop")))
+    # Written first, so that the join below can split the copies of one text over tasks.
+    dropped = stored(dropped, "dropped-lines")
 
     key_1, key_2 = free_names(docs, "key_1", "key_2")
 
