@@ -105,6 +105,17 @@ def test_simhash_links_equal_brute_force(spark, distance, crowded):
     assert classes([tuple(x) for x in simhash.links(df, distance, crowded).collect()]) == classes(want)
 
 
+def test_simhash_links_are_not_broadcast(spark, capsys):
+    prints = spark.range(1000).selectExpr("xxhash64(id) as fingerprint", "id as node")
+    simhash.links(prints, 4).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
+def test_simhash_probes_are_few():
+    # Hundreds of probes for each fingerprint would only pay off for billions of them.
+    assert [simhash.partition_count(n, 4) for n in (1000, 1_000_000, 50_000_000)] == [5, 5, 3]
+
+
 def test_near_duplicates_name_the_smallest_id(docs, empty):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     assert {found[d].component_id for d in (0, 3, 6)} == {0} and found[0].fingerprint == 0
