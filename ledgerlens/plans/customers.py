@@ -48,29 +48,31 @@ def fuzzy_duplicate_customers(customers: DataFrame, max_distance: int = 2) -> Da
 
     Candidates are blocked with deletion neighbourhoods: two strings within
     edit distance 2 always share a string reachable by deleting at most two
-    characters from each. Records are joined on (birth date, variant) rather
-    than paired with everyone born that day, and each candidate pair is then
-    checked with the exact Levenshtein distance.
+    characters from each. Names are joined on (birth date, variant) rather
+    than paired with every name of that day, and each candidate pair is then
+    checked with the exact Levenshtein distance. A name that many customers
+    of one day share is compared once for all of them.
     """
     people = customers.filter(F.col("date_of_birth").isNotNull() & F.col("name_key").isNotNull()).select(
-        "customer_id", "date_of_birth", "name_key")
-    variants = people.select("customer_id", "date_of_birth", "name_key", F.explode(F.array_distinct(F.expr(
+        "customer_id", "date_of_birth", "name_key").distinct()
+    variants = people.select("date_of_birth", "name_key").distinct().select("date_of_birth", "name_key", F.explode(F.array_distinct(F.expr(
         "flatten(array("
         "  array(name_key),"
         "  transform(sequence(1, length(name_key)), i -> concat(substring(name_key, 1, i - 1), substring(name_key, i + 1))),"
         "  flatten(transform(sequence(1, length(name_key)), i ->"
         "    transform(filter(sequence(1, length(name_key)), j -> j > i), j ->"
         "      concat(substring(name_key, 1, i - 1), substring(name_key, i + 1, j - i - 1), substring(name_key, j + 1)))))"
-        "))"))).alias("_v"))
-    a = variants.select(F.col("customer_id").alias("customer_id_a"), "date_of_birth", F.col("name_key").alias("_ka"), "_v")
-    b = variants.select(F.col("customer_id").alias("customer_id_b"), "date_of_birth", F.col("name_key").alias("_kb"), "_v")
-    cand = a.join(b, ["date_of_birth", "_v"]).filter(
-        (F.col("customer_id_a") < F.col("customer_id_b")) & (F.col("_ka") != F.col("_kb"))).select(
-        "customer_id_a", "customer_id_b", "date_of_birth", "_ka", "_kb").distinct()
+        "))"))).alias("_v")).select("date_of_birth", "name_key", F.xxhash64("date_of_birth", "_v").alias("_v"))
+    a = variants.select("date_of_birth", F.col("name_key").alias("_ka"), "_v")
+    b = variants.select("date_of_birth", F.col("name_key").alias("_kb"), "_v")
+    # A name has about a hundred variants. Spark doesn't expect that and would broadcast them all without the hint.
+    cand = a.join(b.hint("merge"), ["_v", "date_of_birth"]).filter(F.col("_ka") < F.col("_kb")).select("date_of_birth", "_ka", "_kb").distinct()
     d = F.levenshtein("_ka", "_kb", max_distance)
-    return cand.select("customer_id_a", "customer_id_b", "date_of_birth", d.alias("distance")).filter(
-        (F.col("distance") >= 1) & (F.col("distance") <= max_distance)).select(
-        "customer_id_a", "customer_id_b", "date_of_birth", F.col("distance").cast("int"))
+    near = cand.withColumn("distance", d.cast("int")).filter((F.col("distance") >= 1) & (F.col("distance") <= max_distance))
+    one = people.select(F.col("customer_id").alias("_a"), "date_of_birth", F.col("name_key").alias("_ka"))
+    other = people.select(F.col("customer_id").alias("_b"), "date_of_birth", F.col("name_key").alias("_kb"))
+    return near.join(one.hint("merge"), ["date_of_birth", "_ka"]).join(other.hint("merge"), ["date_of_birth", "_kb"]).filter(F.col("_a") != F.col("_b")).select(
+        F.least("_a", "_b").alias("customer_id_a"), F.greatest("_a", "_b").alias("customer_id_b"), "date_of_birth", "distance")
 
 
 def merchant_name_cleanup(merchants: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from ledgerlens.plans.customers import fuzzy_duplicate_customers
 from ledgerlens.plans.matching import FIELDS, customer_master_records, customer_match_probabilities, person_of_record
 
 SCHEMA = "customer_id long, " + ", ".join(f"{f} {'date' if f == 'date_of_birth' else 'string'}" for f in FIELDS)
@@ -79,3 +80,23 @@ def test_master_records_take_the_newest_known_values(spark):
     persons = person_of_record(customers, pairs)
     found = customer_master_records(customers, persons, accounts).orderBy("person_id").collect()
     assert [tuple(r) for r in found] == [(1, [1, 2, 3], "Ann B", None, "b@example.org", "+1", 3, 6.75), (4, [4], "Zoe", None, None, None, 0, 0.0)]
+
+
+def test_similar_names_equal_brute_force_without_broadcasts(spark, capsys):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    r = random.Random(2)
+    rows = [(i, dt.date(1980, 1, r.randint(1, 2)), "".join(r.choice("ab") for _ in range(r.randint(1, 6)))) for i in range(80)]
+    rows += [(80, None, "ab"), (81, dt.date(1980, 1, 1), None), (5, rows[5][1], rows[5][2] + "b")]
+    found = fuzzy_duplicate_customers(spark.createDataFrame(rows, "customer_id long, date_of_birth date, name_key string"))
+    want = [(*sorted((a[0], b[0])), a[1], d) for a, b in combinations(rows, 2)
+            if a[0] != b[0] and a[1] and a[1] == b[1] and a[2] and b[2] and 1 <= (d := edits(a[2], b[2])) <= 2]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
