@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.money import is_debit, usd_exact
@@ -34,6 +34,8 @@ from ledgerlens.sources.tables import committed_batches, read_current, write_bat
 LATENESS = "14 days"
 # A transaction's last version (a reversal, say) arrives within this time of its day.
 SETTLED_US = 30 * US_PER_DAY
+# Keys of one day share this many groups of stream state: each call into Python costs as much as hundreds of rows.
+STATE_GROUPS = 32
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -70,6 +72,11 @@ def _clean_on(spark: SparkSession, state_dir: str, accounts: DataFrame, dates: l
     return validate_txns(current, accounts)
 
 
+def state_group(key: str) -> Column:
+    """The group of stream state in which a key's rows of one day are kept."""
+    return F.pmod(F.xxhash64(key), F.lit(STATE_GROUPS)).alias("part")
+
+
 def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, mode: str = "append"):
     writer = stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

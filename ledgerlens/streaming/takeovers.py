@@ -1,6 +1,6 @@
 """Payments that follow a run of failed sign-ins, joined from two streams with bounded state.
 
-Sign-ins and payments meet in groups by customer and day of the successful
+Sign-ins and payments meet in groups of customers by day of the successful
 sign-in. Failures late on the day before and payments early on the day after
 belong to the group too. Each group remembers its sign-ins and the current
 version of its payments and forgets them once both streams have passed the
@@ -12,6 +12,7 @@ just the alerts that it touches.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,45 +26,59 @@ from ledgerlens.plans.incremental import DATE_COL
 from ledgerlens.sources.canonical import normalise_txns, validate_txns
 from ledgerlens.sources.tables import committed_batches, read_current
 from ledgerlens.streaming.alerts import apply_changes
-from ledgerlens.streaming.ledger import LATENESS, SETTLED_US, epoch_name, run_batches
+from ledgerlens.streaming.ledger import LATENESS, SETTLED_US, epoch_name, run_batches, state_group
 
 MIN_FAILED = 5
 FAIL_WINDOW_US = 3 * US_PER_HOUR
 SPEND_WINDOW_US = 6 * US_PER_HOUR
 
-STATE = ("login_id array<long>, login_us array<long>, success array<boolean>, "
-         "txn_id array<long>, txn_us array<long>, ingested array<long>, rank array<long>, cents array<long>, posted array<boolean>, "
-         "alert_login array<long>, alert_txn array<long>, alert_failed array<long>")
+STATE = ("login_customer array<long>, login_id array<long>, login_us array<long>, success array<boolean>, "
+         "txn_customer array<long>, txn_id array<long>, txn_us array<long>, ingested array<long>, rank array<long>, cents array<long>, posted array<boolean>, "
+         "alert_customer array<long>, alert_login array<long>, alert_txn array<long>, alert_failed array<long>")
 CHANGES = "login_id long, txn_id long, customer_id long, n_failed long, us long, cents long, alert boolean"
 
 
 def _match(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take one customer's new sign-ins and payments around a day in, and return the alerts that change."""
-    customer_id, day = map(int, key)
+    """Take some customers' new sign-ins and payments around a day in, and return the alerts that change."""
+    day = int(key[1])
     if state.hasTimedOut:
         state.remove()
         return
-    columns = state.get if state.exists else ([],) * 12
-    logins = {x[0]: x for x in zip(*columns[:3], strict=True)}
-    txns = {x[0]: x for x in zip(*columns[3:9], strict=True)}
-    before = {(a, b): n for a, b, n in zip(*columns[9:], strict=True)}
+    columns = state.get if state.exists else ([],) * 15
+    logins = {x[:2]: x for x in zip(*columns[:4], strict=True)}
+    txns = {x[:2]: x for x in zip(*columns[4:11], strict=True)}
+    before = {x[:3]: x[3] for x in zip(*columns[11:], strict=True)}
+    touched = set()
     for frame in frames:
         for r in frame.itertuples(index=False):
+            own = (r.customer_id, r.id)
+            touched.add(r.customer_id)
             if r.login:
-                logins[r.id] = (r.id, r.us, r.good)
-            elif r.id not in txns or (r.ingested, r.rank, r.cents) > txns[r.id][2:5]:
-                txns[r.id] = (r.id, r.us, r.ingested, r.rank, r.cents, r.good)
-    failed = sorted(us for _, us, success in logins.values() if not success)
-    paid = sorted((x[1], x[0]) for x in txns.values() if x[5])
-    now = {}
-    for login_id, us, success in logins.values():
-        n = bisect_left(failed, us) - bisect_left(failed, us - FAIL_WINDOW_US)
-        if success and us // US_PER_DAY == day and n >= MIN_FAILED:
-            reach = slice(bisect_left(paid, (us,)), bisect_right(paid, (us + SPEND_WINDOW_US, float("inf"))))
-            now.update({(login_id, txn_id): n for _, txn_id in paid[reach]})
-    changes = [(*pair, customer_id, now.get(pair), txns[pair[1]][1], txns[pair[1]][4], pair in now)
-               for pair in sorted(before.keys() | now.keys()) if before.get(pair) != now.get(pair)]
-    state.update(tuple(list(c) for rows, width in ((logins.values(), 3), (txns.values(), 6), ([(*p, n) for p, n in now.items()], 3))
+                logins[own] = (*own, r.us, r.good)
+            elif own not in txns or (r.ingested, r.rank, r.cents) > txns[own][3:6]:
+                txns[own] = (*own, r.us, r.ingested, r.rank, r.cents, r.good)
+    failed, paid = defaultdict(list), defaultdict(list)
+    for customer_id, _, us, success in logins.values():
+        if not success and customer_id in touched:
+            failed[customer_id].append(us)
+    for customer_id, txn_id, us, *_, good in txns.values():
+        if good and customer_id in touched:
+            paid[customer_id].append((us, txn_id))
+    for times in (*failed.values(), *paid.values()):
+        times.sort()
+    now = {alert: n for alert, n in before.items() if alert[0] not in touched}
+    for customer_id, login_id, us, success in logins.values():
+        if success and us // US_PER_DAY == day and customer_id in failed:
+            fails, spent = failed[customer_id], paid[customer_id]
+            n = bisect_left(fails, us) - bisect_left(fails, us - FAIL_WINDOW_US)
+            if n >= MIN_FAILED:
+                reach = slice(bisect_left(spent, (us,)), bisect_right(spent, (us + SPEND_WINDOW_US, float("inf"))))
+                now.update({(customer_id, login_id, txn_id): n for _, txn_id in spent[reach]})
+    changes = [(login_id, txn_id, customer_id, now.get((customer_id, login_id, txn_id)), txns[customer_id, txn_id][2],
+                txns[customer_id, txn_id][5], (customer_id, login_id, txn_id) in now)
+               for customer_id, login_id, txn_id in sorted(before.keys() | now.keys())
+               if before.get((customer_id, login_id, txn_id)) != now.get((customer_id, login_id, txn_id))]
+    state.update(tuple(list(c) for rows, width in ((logins.values(), 4), (txns.values(), 7), ([(*p, n) for p, n in now.items()], 4))
                        for c in (zip(*rows, strict=True) if rows else ((),) * width)))
     state.setTimeoutTimestamp(max(((day + 1) * US_PER_DAY + SETTLED_US) // 1000, state.getCurrentWatermarkMs() + 1))
     if changes:
@@ -92,7 +107,8 @@ def alert_changes(txn_stream: DataFrame, login_stream: DataFrame, accounts: Data
         F.coalesce((F.col("amount") * 100).cast("long"), F.lit(-1).cast("long")).alias("cents"),
         (F.col("reason").isNull() & (F.col("status") == "posted")).alias("good"),
         F.explode(F.when(time < SPEND_WINDOW_US, F.array(day, day - 1)).otherwise(F.array(day))).alias("day"))
-    return logins.unionByName(payments).groupBy("customer_id", "day").applyInPandasWithState(
+    rows = logins.unionByName(payments).filter("customer_id is not null and id is not null and day is not null")
+    return rows.withColumn("part", state_group("customer_id")).groupBy("part", "day").applyInPandasWithState(
         _match, CHANGES, STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -54,3 +54,20 @@ def test_stream_equals_the_batch_rule_and_forgets(spark):
     deliver([login(900, 0, 2400, True)], [txn(900, 0, 2400, "posted", 2400)])
     last, held = deliver([login(901, 0, 2401, True)], [txn(901, 0, 2401, "posted", 2401)])
     assert last == third and held <= 2
+
+
+def test_customers_share_groups_of_state(spark):
+    root = new_run(f"{shared_dir(spark)}/shared-takeovers")
+    accounts = spark.range(100).selectExpr("id as account_id", "id as customer_id")
+    noon = T0.replace(hour=12)
+    # Made-up sign-ins: six failures and a success for every customer, then a payment.
+    logins = [{"login_id": 10 * c + k, "customer_id": c, "ts": noon + k * HOUR / 10, "success": k == 6} for c in range(100) for k in range(7)]
+    txns = [{"txn_id": c, "account_id": c, "ts": noon + HOUR, "ingested_at": noon + HOUR, "txn_type": "transfer_out", "status": "posted",
+             "amount": Decimal(5), "currency": "USD"} for c in range(0, 100, 2)]
+    for name, rows, schema in (("logins", logins, LOGINS), ("txns", txns, TXNS)):
+        spark.createDataFrame([tuple(x.get(f) for f in schema.fieldNames()) for x in rows], schema).coalesce(1).write.parquet(f"{root}/{name}")
+    q = takeovers.takeover_alerts(spark, ledger.txn_stream(spark, f"{root}/txns"), ledger.read_stream(spark, f"{root}/logins", LOGINS),
+                                  accounts, f"{root}/out", f"{root}/checkpoint")
+    found = {(x.customer_id, x.login_id, x.txn_id, x.n_failed) for x in takeovers.read_alerts(spark, f"{root}/out").collect()}
+    assert found == {(c, 10 * c + 6, c, 6) for c in range(0, 100, 2)}
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= ledger.STATE_GROUPS
