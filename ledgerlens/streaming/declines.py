@@ -1,8 +1,8 @@
 """Declined payments that no successful payment follows, as a stream with expiring state.
 
-State is kept for each account and day, so a very busy account spreads over
-as many groups as it has days, and a group forgets everything at once when no
-row can change its alerts any more. A payment made early in a day also counts
+State is kept by day, for many accounts together, so a very busy account
+spreads over as many groups as it has days, and a group forgets everything at
+once when no row can change its alerts any more. A payment made early in a day also counts
 for declines late on the day before and is sent to both days.
 
 A group remembers the current version of its payments. When a version is
@@ -15,6 +15,7 @@ micro-batch, so a restart neither loses nor repeats an alert.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,50 +29,56 @@ from ledgerlens.plans.incremental import DATE_COL
 from ledgerlens.sources.canonical import normalise_txns, validate_txns, with_canonical
 from ledgerlens.sources.tables import committed_batches, read_current, write_batch
 from ledgerlens.streaming.alerts import apply_changes
-from ledgerlens.streaming.ledger import LATENESS, SETTLED_US, epoch_name, run_batches
+from ledgerlens.streaming.ledger import LATENESS, SETTLED_US, epoch_name, run_batches, state_group
 
 PAYMENTS = ("card_purchase", "bill_payment", "transfer_out")
 WINDOW_US = 6 * US_PER_HOUR
 NEITHER, POSTED, DECLINED = 0, 1, 2
 
-STATE = ("txn_id array<long>, us array<long>, ingested array<long>, rank array<long>, cents array<long>, "
+NO_ID = -(1 << 63)
+STATE = ("account_id array<long>, txn_id array<long>, us array<long>, ingested array<long>, rank array<long>, cents array<long>, "
          "txn_type array<string>, outcome array<long>, alerted array<long>")
 CHANGES = "txn_id long, account_id long, us long, txn_type string, cents long, alert boolean, latest_us long"
 
 
 def _review(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take new versions of one account's payments of one day in, and return the alerts that change.
+    """Take new versions of some accounts' payments of one day in, and return the alerts that change.
 
     The first row returned only tells the latest time of a clean transaction seen.
     """
-    account_id, day = map(int, key)
+    day = int(key[1])
     if state.hasTimedOut:
         state.remove()
         return
-    held = {row[0]: row for row in zip(*state.get, strict=True)} if state.exists else {}
-    latest = None
+    held = {row[:2]: row for row in zip(*state.get, strict=True)} if state.exists else {}
+    latest, touched = None, set()
     for frame in frames:
         clean = frame.us[frame.clean]
         latest = max([*clean, latest] if latest is not None else clean, default=None)
         for r in frame[frame.payment].itertuples(index=False):
-            old = held.get(r.txn_id)
-            if old is None or (r.ingested, r.rank, r.cents) > old[2:5]:
-                held[r.txn_id] = (r.txn_id, r.us, r.ingested, r.rank, r.cents, r.txn_type, r.outcome, old[7] if old else 0)
-    changes = [(None, account_id, None, None, None, None, latest)]
-    posted = sorted(x[1] for x in held.values() if x[6] == POSTED)
-    for txn_id, us, *version, txn_type, outcome, alerted in list(held.values()):
-        if us // US_PER_DAY == day:
-            after = bisect_right(posted, us)
-            alert = int(outcome == DECLINED and not (after < len(posted) and posted[after] <= us + WINDOW_US))
+            own = (r.account_id, r.txn_id)
+            old = held.get(own)
+            if old is None or (r.ingested, r.rank, r.cents) > old[3:6]:
+                held[own] = (*own, r.us, r.ingested, r.rank, r.cents, r.txn_type, r.outcome, old[8] if old else 0)
+                touched.add(r.account_id)
+    changes = [(None, None, None, None, None, None, latest)]
+    posted = defaultdict(list)
+    for us, account_id in sorted((x[2], x[0]) for x in held.values() if x[7] == POSTED and x[0] in touched):
+        posted[account_id].append(us)
+    for account_id, txn_id, us, *version, txn_type, outcome, alerted in list(held.values()):
+        if account_id in touched and us // US_PER_DAY == day:
+            paid = posted[account_id]
+            after = bisect_right(paid, us)
+            alert = int(outcome == DECLINED and not (after < len(paid) and paid[after] <= us + WINDOW_US))
             if alert != alerted:
-                held[txn_id] = (txn_id, us, *version, txn_type, outcome, alert)
-                changes.append((txn_id, account_id, us, txn_type, version[2], bool(alert), latest))
+                held[account_id, txn_id] = (account_id, txn_id, us, *version, txn_type, outcome, alert)
+                changes.append((None if txn_id == NO_ID else txn_id, account_id, us, txn_type, version[2], bool(alert), latest))
     if held:
         state.update(tuple(list(column) for column in zip(*held.values(), strict=True)))
         expires_ms = ((day + 1) * US_PER_DAY + SETTLED_US) // 1000
         state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs() + 1))
     columns = ["txn_id", "account_id", "us", "txn_type", "cents", "alert", "latest_us"]
-    yield pd.DataFrame(changes, columns=columns).astype({c: "Int64" for c in ("txn_id", "us", "cents", "latest_us")})
+    yield pd.DataFrame(changes, columns=columns).astype({c: "Int64" for c in ("txn_id", "account_id", "us", "cents", "latest_us")})
 
 
 def alert_changes(stream: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -87,11 +94,11 @@ def alert_changes(stream: DataFrame, accounts: DataFrame) -> DataFrame:
     early = payment & (F.pmod(us, F.lit(US_PER_DAY)) < WINDOW_US)
     day = floor_div(us, US_PER_DAY)
     rows = t.select(
-        "txn_id", "account_id", "ingested_at", us.alias("us"), epoch_us("ingested_at").alias("ingested"),
+        F.coalesce("txn_id", F.lit(NO_ID)).alias("txn_id"), "account_id", state_group("account_id"), "ingested_at", us.alias("us"), epoch_us("ingested_at").alias("ingested"),
         status_rank("status").cast("long").alias("rank"), F.coalesce((F.col("amount") * 100).cast("long"), F.lit(-1).cast("long")).alias("cents"),
         "txn_type", outcome.cast("long").alias("outcome"), payment.alias("payment"), clean.alias("clean"),
         F.explode(F.when(early, F.array(day, day - 1)).otherwise(F.array(day))).alias("day"))
-    return rows.groupBy("account_id", "day").applyInPandasWithState(
+    return rows.filter("account_id is not null and day is not null").groupBy("part", "day").applyInPandasWithState(
         _review, CHANGES, STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 

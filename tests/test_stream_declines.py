@@ -44,3 +44,14 @@ def test_alerts_follow_late_rows_and_expire(spark):
     assert found == {1, 3, 9}
     found, held = deliver(row(13, 1, 2401, "posted"))
     assert found == {1, 3, 9} and held == 1
+
+
+def test_accounts_share_groups_of_state(spark):
+    root = new_run(f"{shared_dir(spark)}/shared-declines")
+    accounts = spark.range(1, 201).withColumnRenamed("id", "account_id")
+    rows = [row(a, a, 0, "declined") for a in range(1, 201)] + [row(200 + a, a, 1, "posted") for a in range(1, 201, 2)]
+    spark.createDataFrame([*rows, row(900, 1, 12, "pending")], TXNS).coalesce(1).write.parquet(f"{root}/feed")
+    q = declines.unrecovered_declines(spark, ledger.txn_stream(spark, f"{root}/feed"), accounts, f"{root}/out", f"{root}/checkpoint")
+    assert {x.txn_id for x in declines.read_alerts(spark, f"{root}/out").collect()} == set(range(2, 201, 2))
+    # Two days, as the last row is early on the day after.
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2 * ledger.STATE_GROUPS
