@@ -206,3 +206,9 @@ def test_pagerank_matches_power_iteration(spark):
     assert max(abs(got[v] - r[ix[v]]) for v in nodes) < 1e-8
     # The bucketed scratch tables of the computation are gone afterwards.
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("ledgerlens_")]
+
+
+def test_trailing_counts_sort_once(spark, capsys):
+    rows = spark.range(20).selectExpr("id % 2 as k", "id * 10 as us")
+    trailing_aggregate(rows, ["k"], "us", 50, {"n": ("count", None)}).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
