@@ -21,13 +21,17 @@ def _posted():
 def approx_distinct_counterparties(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per account, a HyperLogLog++ estimate of distinct payees (relative error ``rsd``).
 
-    Sketches are built map-side and merged, so the work per account is a
-    fixed-size register array whatever the account's volume.
+    A sketch takes 20 KB, whatever the account's volume. Accounts are sorted and
+    sketched one after another, so a task never holds the sketches of all its
+    accounts. A busy account sends each payee only once.
     """
     keyed = txns.filter(_posted() & is_debit()).select("account_id", counterparty_key().alias("key")).filter(
         F.col("key").isNotNull())
-    return keyed.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("exact_basis"), F.approx_count_distinct("key", rsd).alias("approx_counterparties"))
+    payees = keyed.groupBy("account_id", "key").agg(F.count(F.lit(1)).alias("_n")).repartition("account_id")
+    # Spark aggregates by sorting instead of hashing when one of the aggregates is a string.
+    return payees.groupBy("account_id").agg(
+        F.sum("_n").alias("exact_basis"), F.approx_count_distinct("key", rsd).alias("approx_counterparties"),
+        F.min("key").alias("_first")).filter("_first is not null").drop("_first")
 
 
 def approx_amount_quantiles(txns: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -212,3 +212,16 @@ def test_trailing_counts_sort_once(spark, capsys):
     rows = spark.range(20).selectExpr("id % 2 as k", "id * 10 as us")
     trailing_aggregate(rows, ["k"], "us", 50, {"n": ("count", None)}).explain()
     assert capsys.readouterr().out.count("Sort [") == 1
+
+
+def test_payee_sketches_are_made_one_after_another(spark, capsys):
+    from ledgerlens.plans.approx import approx_distinct_counterparties
+
+    rows = [(a, "posted", "transfer_out", None, f"payee {k % (a + 1)}") for a in range(4) for k in range(12)]
+    txns = spark.createDataFrame(rows, "account_id long, status string, txn_type string, counterparty_account_id long, counterparty_name string")
+    txns = txns.withColumn("merchant_id", F.lit(None).cast("long"))
+    found = approx_distinct_counterparties(txns)
+    assert sorted(map(tuple, found.collect())) == [(a, 12, a + 1) for a in range(4)]
+    found.explain()
+    plan = [line for line in capsys.readouterr().out.splitlines() if "approx_count_distinct" in line]
+    assert plan and all("SortAggregate" in line for line in plan)
