@@ -117,7 +117,8 @@ def _agreeing_pairs(records: DataFrame, agree: int, chances: dict[int, float]) -
         same = F.col(f"a.{f}") == F.col(f"b.{f}")
         met &= same if agree >> i & 1 else ~F.coalesce(same, F.lit(False))
     chance = F.create_map(*[F.lit(x) for pair in chances.items() for x in pair])
-    return a.join(b, met).select(
+    # Sorted and merged, as the records of all customers are too many to broadcast.
+    return a.join(b.hint("merge"), met).select(
         F.col("a.customer_id").alias("customer_id_a"), F.col("b.customer_id").alias("customer_id_b"),
         F.try_element_at(chance, F.expr("a.missing | b.missing")).alias("p_match")).filter("p_match is not null")
 

@@ -100,3 +100,10 @@ def test_similar_names_equal_brute_force_without_broadcasts(spark, capsys):
     assert sorted(map(tuple, found.collect())) == sorted(want)
     found.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_records_are_not_broadcast(spark, capsys):
+    pairs, _ = customer_match_probabilities(spark.createDataFrame(people(1, 60), SCHEMA))
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
