@@ -307,6 +307,31 @@ def test_passages_at_the_required_similarity_are_found(spark):
     assert {(r.doc_id, r.other_id) for r in found} == {(2 * k + 1, 2 * k) for k in range(150)}
 
 
+def test_documents_that_share_a_passage_are_in_one_class(spark):
+    # Document 0 explains the middle of document 9, which document 20 has too little of: 20 shares its passage with 9 only.
+    a, b = prose(700, 60).split(), prose(701, 60).split()
+    rows = [(0, " ".join([*a, *b[:25], *prose(702, 80).split()])), (9, " ".join([*prose(703, 70).split(), *a, *b])),
+            (20, " ".join([*prose(704, 70).split(), *a[-30:], *b[:30], *prose(705, 70).split()])), (21, prose(706, 90)), (30, prose(706, 90))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id, r.class_id) for r in found} >= {(9, 0, 0), (20, 9, 0), (30, 21, 21)}
+
+
+def test_every_pair_that_shares_a_passage_is_in_one_class(spark):
+    # Overlapping pieces of one long text, some of them with a changed word, between words of their own.
+    base, r, rows = prose(710, 400).split(), random.Random(3), []
+    for k in range(60):
+        at, n = r.randrange(340), r.randrange(30, 90)
+        piece = base[at:at + n]
+        piece[r.randrange(len(piece))] = f"own{k}"
+        rows.append((k, " ".join([*prose(720 + k, 30).split(), *piece, *prose(800 + k, 30).split()])))
+    hashes = {k: fingerprints.shingle_hashes(t) for k, t in rows}
+    links = [(i, j) for i in hashes for j in range(i) if passages.similar_spans(hashes[i], hashes[j], [
+        (int(p), int(q)) for p, q in zip(*np.nonzero(hashes[i][:, None] == hashes[j]), strict=True)])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in found} | {r.other_id: r.class_id for r in found}
+    assert len(links) > 20 and all(classes[i] == classes[j] for i, j in links)
+
+
 def test_windows_overlap_only_with_room_for_a_passage(spark):
     window = "named_struct('key', {}L, 'at', {}, 'left', {}, 'right', {}, 'other_at', {}, 'other_left', {}, 'other_right', {})"
     one = window.format(8, 50, 0, 99, 150, 100, 199)
