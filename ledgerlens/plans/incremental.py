@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +71,16 @@ def upsert_rows(spark: SparkSession, target_dir: str, batch: str, raw_rows: Data
     for entry in commit_log(spark, target_dir):
         if entry["batch"] == batch:
             return sorted(dt.date.fromisoformat(d) for d in entry["partitions"])
-    rows = current_versions(raw_rows)
-    target = read_current(spark, target_dir, DATE_COL)
-    dates = touched_dates(target, rows)
-    existing = None if target is None else target.filter(F.col(DATE_COL).isin(sorted(dates)))
-    merged = merge_versions(existing, rows)
-    write_batch(spark, target_dir, batch, merged, DATE_COL, [d.isoformat() for d in dates])
+    # Read three times: for the dates, for those of earlier versions, and for the merge.
+    rows = current_versions(raw_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target = read_current(spark, target_dir, DATE_COL)
+        dates = touched_dates(target, rows)
+        existing = None if target is None else target.filter(F.col(DATE_COL).isin(sorted(dates)))
+        merged = merge_versions(existing, rows)
+        write_batch(spark, target_dir, batch, merged, DATE_COL, [d.isoformat() for d in dates])
+    finally:
+        rows.unpersist()
     return sorted(dates)
 
 

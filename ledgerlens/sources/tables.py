@@ -87,9 +87,12 @@ def read_current(spark: SparkSession, table_dir: str, column: str, schema=None)
 
 def write_batch(spark: SparkSession, table_dir: str, batch: str, df: DataFrame, column: str,
                 partitions: list[str]) -> None:
-    """Write ``df`` (holding exactly the given partitions) and commit it as ``batch``."""
+    """Write ``df`` (holding exactly the given partitions) and commit it as ``batch``.
+
+    The rows of a partition are gathered first, so that it gets a file for each full task and not one from every task.
+    """
     folder = f"{table_dir}/data/{batch}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(folder)
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(folder)
     seq = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"-{time.time_ns() % 10**9:09d}"
     entry = {"batch": batch, "partitions": sorted(partitions), "path": folder}
     _write_text(spark, f"{table_dir}/{LOG}/{seq}-{uuid.uuid4().hex[:6]}.json", json.dumps(entry))
