@@ -23,3 +23,13 @@ def test_a_busy_account_is_dealt_over_many_tasks(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_transactions_are_sorted_only_to_find_current_versions(spark, capsys):
+    txns = spark.createDataFrame([], TXNS)
+    accounts = spark.createDataFrame([(1,)], "account_id long")
+    canonical.validate_txns(txns, accounts).explain()
+    assert "Sort" not in capsys.readouterr().out.replace("SortAggregate", "")
+    canonical.current_versions(txns).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
