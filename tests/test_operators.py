@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import US_PER_DAY
 from ledgerlens.operators.dedup import latest_per_key
+from ledgerlens.operators import graph
 from ledgerlens.operators.graph import connected_components, pagerank
 from ledgerlens.operators.intervals import band_join
 from ledgerlens.operators.ranking import global_cumsum, global_positions
@@ -208,6 +209,18 @@ def test_pagerank_matches_power_iteration(spark):
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("ledgerlens_")]
 
 
+def test_pagerank_iterates_only_what_cycles_lead_to(spark, monkeypatch):
+    # A chain of 40 nodes ends in a cycle of 3.
+    rows = [(i, i + 1, 1.0) for i in range(40)] + [(40, 41, 1.0), (41, 42, 1.0), (42, 40, 1.0)]
+    rows += [(100 + i, 40 + i % 3, 1.0) for i in range(30)]
+    seen, iterated = [], graph._iterated
+    monkeypatch.setattr(graph, "_iterated", lambda nodes, *rest: seen.append(nodes.count()) or iterated(nodes, *rest))
+    got = {r.node: r.rank for r in pagerank(spark.createDataFrame(rows, "src long, dst long, weight double")).collect()}
+    assert len(got) == 73 and abs(sum(got.values()) - 1) < 1e-9 and seen[0] < 73
+    assert pagerank(spark.createDataFrame(rows[:20], "src long, dst long, weight double")).count() == 21
+    assert pagerank(spark.createDataFrame([], "src long, dst long, weight double")).count() == 0
+
+
 def test_trailing_counts_sort_once(spark, capsys):
     rows = spark.range(20).selectExpr("id % 2 as k", "id * 10 as us")
     trailing_aggregate(rows, ["k"], "us", 50, {"n": ("count", None)}).explain()
