@@ -24,6 +24,8 @@ from ledgerlens.sources.canonical import TXN_COLUMNS, current_versions, validate
 from ledgerlens.sources.tables import commit_log, committed_batches, read_current, write_batch
 
 DATE_COL = "txn_date"
+# What cleaning, counts and amounts need of a transaction: a state kept for these alone leaves out the long texts.
+AMOUNT_COLUMNS = ("txn_id", "account_id", "ts", "ingested_at", "txn_type", "status", "amount", "currency")
 
 
 def ingestion_batches(raw_txns: DataFrame, days_per_batch: int = 1) -> list[tuple[dt.date | None, dt.date | None, str]]:
@@ -45,9 +47,9 @@ def ingestion_batches(raw_txns: DataFrame, days_per_batch: int = 1) -> list[tupl
 
 def merge_versions(existing: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     """The current version per ``txn_id`` over existing target rows and a batch."""
-    rows = batch_rows if existing is None else existing.select(*TXN_COLUMNS).unionByName(batch_rows.select(*TXN_COLUMNS))
+    rows = batch_rows if existing is None else existing.select(*batch_rows.columns).unionByName(batch_rows)
     best = latest_per_key(rows, ["txn_id"], [F.col("ingested_at").desc(), status_rank("status").desc(),
-                                             F.col("amount").desc_nulls_last()])
+                                             F.col("amount").desc_nulls_last()], few=True)
     return best.withColumn(DATE_COL, utc_date("ts"))
 
 
@@ -121,18 +123,19 @@ def maintain_daily(spark: SparkSession, txn_dir: str, out_dir: str, raw_txns: Da
                    summarise: Callable[[DataFrame], DataFrame], days_per_batch: int = 1) -> DataFrame | None:
     """Keep a table with rows for each transaction date current: each batch recomputes only the dates it touched.
 
-    ``summarise`` makes the rows, with the date in ``txn_date``, from clean
-    transactions. A late row lands in its own date. A date's rows are always
+    ``summarise`` makes the rows, with the date in ``txn_date``, from the
+    ``AMOUNT_COLUMNS`` of clean transactions. A late row lands in its own date. A date's rows are always
     recomputed from its full current state, so the table equals a
     recomputation over the whole feed whatever the order of arrival.
     """
     done = committed_batches(spark, out_dir)
+    raw_txns = raw_txns.select(*AMOUNT_COLUMNS)
     for lo, hi, batch in ingestion_batches(raw_txns, days_per_batch):
         if batch in done:
             continue
         dates = upsert_batch(spark, txn_dir, raw_txns, lo, hi, batch)
         state = read_current(spark, txn_dir, DATE_COL)
-        current = state.filter(F.col(DATE_COL).isin(dates)).select(*TXN_COLUMNS)
+        current = state.filter(F.col(DATE_COL).isin(dates)).select(*AMOUNT_COLUMNS)
         checked = validate_txns(current, accounts)
         clean = checked.filter(F.col("reason").isNull()).drop("reason")
         # A date left without clean transactions gets no row.

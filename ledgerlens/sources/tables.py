@@ -81,7 +81,8 @@ def read_current(spark: SparkSession, table_dir: str, column: str, schema=None)
     frames = [reader.option("basePath", base).parquet(*fs) for base, fs in sorted(groups.items())]
     out = frames[0]
     for fr in frames[1:]:
-        out = out.unionByName(fr)
+        # Folders written before a table lost or gained columns are still read.
+        out = out.unionByName(fr, allowMissingColumns=True)
     return out
 
 
