@@ -25,7 +25,7 @@ from ledgerlens.functions.money import is_debit, usd_exact
 from ledgerlens.functions.time import US_PER_DAY, hour_start, utc_date
 from ledgerlens.operators.rates import with_daily_rate
 from ledgerlens.plans import fraud
-from ledgerlens.plans.incremental import DATE_COL, upsert_rows
+from ledgerlens.plans.incremental import AMOUNT_COLUMNS, DATE_COL, upsert_rows
 from ledgerlens.sources.canonical import TXN_COLUMNS, validate_txns
 from ledgerlens.sources.schemas import TXNS
 from ledgerlens.sources.tables import committed_batches, read_current, write_batch
@@ -66,9 +66,10 @@ def _days_around(dates, before: int = 0, after: int = 0) -> list[dt.date]:
     return sorted(out)
 
 
-def _clean_on(spark: SparkSession, state_dir: str, accounts: DataFrame, dates: list[dt.date]) -> DataFrame:
+def _clean_on(spark: SparkSession, state_dir: str, accounts: DataFrame, dates: list[dt.date],
+              columns: tuple[str, ...] = AMOUNT_COLUMNS) -> DataFrame:
     state = read_current(spark, state_dir, DATE_COL)
-    current = state.filter(F.col(DATE_COL).isin(dates)).select(*TXN_COLUMNS)
+    current = state.filter(F.col(DATE_COL).isin(dates)).select(*columns)
     return validate_txns(current, accounts)
 
 
@@ -102,7 +103,7 @@ def ingest_txns(spark: SparkSession, stream: DataFrame, accounts: DataFrame, roo
         dates = upsert_rows(spark, state_dir, bid, batch)
         if not dates:
             return
-        checked = _clean_on(spark, state_dir, accounts, dates).withColumn(DATE_COL, utc_date("ts"))
+        checked = _clean_on(spark, state_dir, accounts, dates, TXN_COLUMNS).withColumn(DATE_COL, utc_date("ts"))
         labels = [d.isoformat() for d in dates]
         write_batch(spark, main_dir, bid, checked.filter(F.col("reason").isNull()).drop("reason"), DATE_COL, labels)
         write_batch(spark, quarantine_dir, bid, checked.filter(F.col("reason").isNotNull()), DATE_COL, labels)
@@ -124,7 +125,7 @@ def velocity_alerts(spark: SparkSession, stream: DataFrame, accounts: DataFrame,
         bid = epoch_name(epoch_id)
         if bid in committed_batches(spark, alert_dir):
             return
-        dates = upsert_rows(spark, state_dir, bid, batch)
+        dates = upsert_rows(spark, state_dir, bid, batch.select(*AMOUNT_COLUMNS))
         if not dates:
             return
         redo = _days_around(dates, 0, 1)
@@ -145,7 +146,7 @@ def hourly_spend(spark: SparkSession, stream: DataFrame, accounts: DataFrame, da
         bid = epoch_name(epoch_id)
         if bid in committed_batches(spark, out_dir):
             return
-        dates = upsert_rows(spark, state_dir, bid, batch)
+        dates = upsert_rows(spark, state_dir, bid, batch.select(*AMOUNT_COLUMNS))
         if not dates:
             return
         checked = _clean_on(spark, state_dir, accounts, dates)
